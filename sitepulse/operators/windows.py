@@ -26,8 +26,23 @@ def duration_by_window(visits: DataFrame, time_col: str, size: str = "5 seconds"
     stream with a watermark on ``time_col`` this is the append-mode windowed
     aggregate: each window is emitted once, when the watermark passes its end.
     """
+    return sum_by_window(assign_window(visits, time_col, size), action_col)
+
+
+def assign_window(visits: DataFrame, time_col: str, size: str = "5 seconds") -> DataFrame:
+    """Add the ``window`` (start, end) holding each row's time; rows without a time drop.
+
+    On a stream the window column carries the watermark of ``time_col``, so
+    a stateful step keyed by it (deduplication, aggregation) treats a row as
+    late exactly when the watermark has passed the end of its window.
+    """
     timed = visits.where(F.col(time_col).isNotNull())
-    grouped = timed.groupBy(F.window(time_col, size).alias("window"), F.col(action_col))
+    return timed.withColumn("window", F.window(time_col, size))
+
+
+def sum_by_window(windowed: DataFrame, action_col: str = "lastAction") -> DataFrame:
+    """Sum duration per ``window`` and action of rows that already carry a window."""
+    grouped = windowed.groupBy("window", F.col(action_col))
     totals = grouped.agg(F.sum(F.col("duration").cast("long")).alias("total"))
     return totals.select(F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"),

@@ -79,6 +79,26 @@ class Topic:
             rows.select(*cols).write.mode("append").parquet(self.path)
 
 
+def publish_keyed(rows: DataFrame, topic: Topic, order: list[str],
+                  partitions: int | None = None) -> None:
+    """Publish (key, value) rows so each key stays in one partition, in ``order``.
+
+    Rows are hash-partitioned by key, as a keyed topic places them, and
+    sorted within each partition, so one task sends each key's messages in
+    order.  A folder topic records the partition number in a ``partition``
+    folder level.  Per-key order means a key's messages are sent by one task.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartition(n, "key").withColumn("partition", F.expr(f"pmod(hash(key), {n})"))
+    ordered = placed.sortWithinPartitions("partition", "key", *order)
+    if topic.is_kafka:
+        (ordered.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save())
+    else:
+        ordered.select("key", "value", "partition").write.mode("append").partitionBy(
+            "partition").parquet(topic.path)
+
+
 def subscription_point(spark: SparkSession, checkpoint: str, instant: datetime | None = None) -> datetime:
     """The instant a subscription started, stored beside its checkpoint.
 
