@@ -10,10 +10,12 @@ Triggers: ``{"availableNow": True}`` drains what the topic holds and stops;
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -217,7 +219,14 @@ def start_from_latest(spark: SparkSession, source: Topic, path: str, checkpoint:
 
 def start_foreach(spark: SparkSession, source: Topic, writer_obj, checkpoint: str,
                   trigger: dict = DRAIN) -> StreamingQuery:
-    """Hand each micro-batch's visits to a row writer (open / process / close per partition)."""
+    """Hand each micro-batch's visits to a row writer (open / process / close per partition).
+
+    A writer class from this package is shipped by value, so executors need
+    not have the package installed.
+    """
+    module = sys.modules.get(type(writer_obj).__module__)
+    if module is not None and module.__name__.startswith("sitepulse."):
+        cloudpickle.register_pickle_by_value(module)
     rows = visit_stream(spark, source)
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreach(writer_obj)
     return _start(writer, trigger)
