@@ -21,8 +21,14 @@ REDELIVERY_HORIZON = "10 minutes"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per (topic, partition, offset).
+
+    Copies of a message are identical in every column, so removing equal
+    rows keeps exactly one per message id.  Equal-row removal runs as a hash
+    aggregate with map-side combining; keeping one row per id with other
+    columns attached would need a sort-based aggregate.
+    """
+    return messages.distinct()
 
 
 def _visit_schema(fields: Sequence[str]) -> T.StructType:
@@ -52,7 +58,7 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
     the result is the same as deduplicating first.
     """
     parsed = parse_messages(messages, fields, keep)
-    return parsed.dropDuplicates(MESSAGE_ID).drop(*[c for c in MESSAGE_ID if c not in keep])
+    return distinct_messages(parsed).drop(*[c for c in MESSAGE_ID if c not in keep])
 
 
 def visit_stream(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
