@@ -31,6 +31,26 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def spread_by_message(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A topic dump in few large row groups is read by few tasks, and parsing
+    would run on those few cores.  Hash-partitioning the raw messages by
+    message id spreads the parse over every core, and the later
+    deduplication reuses that partitioning instead of shuffling again.  A
+    scan that is already spread is left alone: there, parsing before the
+    shuffle moves only the parsed fields.
+    """
+    spark = messages.sparkSession
+    want = partitions or spark.sparkContext.defaultParallelism
+    if messages.isStreaming or messages.rdd.getNumPartitions() < want:
+        # A stream's batches cannot be sized up front; callers spread streams
+        # whose source hands over whole files.
+        return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                    *MESSAGE_ID)
+    return messages
+
+
 def _visit_schema(fields: Sequence[str]) -> T.StructType:
     wanted = set(fields)
     return T.StructType([f for f in VISIT_SCHEMA.fields if f.name in wanted])
@@ -63,14 +83,17 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
 
 def visit_stream(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
                  keep: Sequence[str] = ("partition", "offset", "timestamp"),
-                 horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+                 horizon: str = REDELIVERY_HORIZON, spread: bool = True) -> DataFrame:
     """Streaming form of :func:`visits`, deduplicating by arrival time.
 
     Copies of a message share its arrival timestamp, so keeping each message
     id for ``horizon`` past its arrival bounds the deduplication state.
+    With ``spread`` the raw messages are partitioned by message id before
+    parsing; the deduplication needs exactly that partitioning, so this
+    costs no extra shuffle.
     """
     keep = list(dict.fromkeys([*keep, "timestamp"]))
-    parsed = parse_messages(messages, fields, keep)
+    parsed = parse_messages(spread_by_message(messages) if spread else messages, fields, keep)
     return (parsed.withWatermark("timestamp", horizon)
             .dropDuplicatesWithinWatermark(MESSAGE_ID)
             .drop(*[c for c in MESSAGE_ID if c not in keep]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitepulse.operators.messages import spread_by_message
 from sitepulse.session import new_run_dir
 from sitepulse.sources.tables import read_table
 from sitepulse.sources.topics import Topic
@@ -14,8 +15,12 @@ LONG_VISITS_TOPIC = "site.visits.long"
 
 
 def visit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The visits topic as stored (one row per delivery, copies included)."""
-    return read_table(spark, tables_dir, "visit_messages")
+    """The visits topic as stored (one row per delivery, copies included).
+
+    Spread over all cores by message id when the stored files yield too few
+    read tasks (see :func:`spread_by_message`).
+    """
+    return spread_by_message(read_table(spark, tables_dir, "visit_messages"))
 
 
 def visits_topic(tables_dir: str) -> Topic:

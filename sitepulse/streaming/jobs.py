@@ -55,18 +55,20 @@ def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = Non
     raw = topic.read_stream(spark)
     if since is not None:
         raw = from_instant(raw, since)
-    return messages.visit_stream(raw, fields=fields, keep=keep)
+    return messages.visit_stream(raw, fields=fields, keep=keep, spread=not topic.is_kafka)
 
 
 def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
-                        delay: str = WATERMARK_DELAY) -> DataFrame:
+                        delay: str = WATERMARK_DELAY, spread: bool = False) -> DataFrame:
     """Duration per event-time window and last action of raw topic messages.
 
     The watermark trails the newest event time by ``delay``.  Copies are
     removed per (window, message id), so deduplication forgets a message and
-    drops a late row exactly when the window aggregate does.
+    drops a late row exactly when the window aggregate does.  ``spread``
+    partitions whole-file batches by message id so parsing uses every core.
     """
-    parsed = messages.parse_messages(raw, fields=("visitDate", "lastAction", "duration"),
+    parsed = messages.parse_messages(messages.spread_by_message(raw) if spread else raw,
+                                     fields=("visitDate", "lastAction", "duration"),
                                      keep=("partition", "offset"))
     shifted = F.timestamp_millis(event_millis("visitDate") + F.lit(EVENT_AXIS_SHIFT_MS))
     timed = parsed.withColumn("event_time", shifted).withWatermark("event_time", delay)
@@ -78,13 +80,14 @@ def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
 
 
 def clock_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
-                        delay: str = WATERMARK_DELAY) -> DataFrame:
+                        delay: str = WATERMARK_DELAY, spread: bool = False) -> DataFrame:
     """Duration per processing-time window and last action, as the live job counts.
 
     Each row is stamped with its micro-batch's clock time.  Copies of a
     message within one window are counted once.
     """
-    parsed = messages.parse_messages(raw, fields=("lastAction", "duration"),
+    parsed = messages.parse_messages(messages.spread_by_message(raw) if spread else raw,
+                                     fields=("lastAction", "duration"),
                                      keep=("partition", "offset"))
     stamped = parsed.withColumn("processed_at", F.current_timestamp())
     timed = stamped.withWatermark("processed_at", delay)
@@ -165,7 +168,9 @@ def start_window_stats(spark: SparkSession, source: Topic, table: str, checkpoin
     for a window and action already stored.
     """
     raw = source.read_stream(spark)
-    totals = clock_window_totals(raw) if clock else event_window_totals(raw)
+    spread = not source.is_kafka
+    totals = (clock_window_totals(raw, spread=spread) if clock
+              else event_window_totals(raw, spread=spread))
     writer = (as_summaries(totals).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(table_append_writer(table, ["interval_timestamp", "last_action"],
@@ -177,7 +182,8 @@ def start_event_windows(spark: SparkSession, source: Topic, path: str, checkpoin
                         trigger: dict = DRAIN, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each closed event-time window once, to a Parquet folder."""
     raw = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    writer = (event_window_totals(raw).writeStream.format("parquet").outputMode("append")
+    totals = event_window_totals(raw, spread=not source.is_kafka)
+    writer = (totals.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
@@ -185,7 +191,7 @@ def start_event_windows(spark: SparkSession, source: Topic, path: str, checkpoin
 def start_window_snapshot(spark: SparkSession, source: Topic, store: SnapshotStore,
                           checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep every event-time window's running total current in ``store`` (open ones too)."""
-    totals = event_window_totals(source.read_stream(spark))
+    totals = event_window_totals(source.read_stream(spark), spread=not source.is_kafka)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(snapshot_writer(store)))
     return _start(writer, trigger)

@@ -85,3 +85,16 @@ def test_upsert_twice_changes_nothing(spark, data_root, scratch):
     twice = sorted(tuple(r) for r in read_latest(spark, table).collect())
     assert once == twice
     assert len({r[0] for r in once}) == len(once)
+
+
+def test_snapshot_store_compaction(spark, scratch):
+    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"], compact_every=2)
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "country string, score double")
+    store.write_batch(rows([("A", 1.0), (None, 3.0)]), 0)
+    store.write_batch(rows([("B", 2.0)]), 1)
+    store.write_batch(rows([("A", 4.0)]), 2)   # compaction: full snapshot at epoch 2
+    store.write_batch(rows([("C", 5.0)]), 3)
+    got = sorted(store.read(spark).collect(), key=lambda r: (r.country is None, r.country or ""))
+    assert [tuple(r) for r in got] == [("A", 4.0), ("B", 2.0), ("C", 5.0), (None, 3.0)]
+    assert store._base_epoch(spark) == 2
