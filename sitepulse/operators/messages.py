@@ -61,12 +61,15 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHE
     """Parse each message's payload into flat visit fields (no deduplication).
 
     Only ``fields`` are parsed, so the JSON reader skips the rest of each
-    payload (long referrers included).
+    payload (long referrers included).  The fields come out of a generator
+    (``inline`` of the one parsed struct): Catalyst keeps filters on them
+    above it, so each payload is parsed once, after any spreading shuffle,
+    instead of once in a pushed-down filter and again in the projection.
     """
     schema = _visit_schema(fields)
     parsed = F.from_json(decode_payload("value"), schema, {"mode": "PERMISSIVE"})
     ids = [c for c in MESSAGE_ID if c not in keep]
-    return messages.select(*ids, *keep, *[parsed.getField(f).alias(f) for f in schema.fieldNames()])
+    return messages.select(*ids, *keep, F.inline(F.array(parsed)))
 
 
 def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
