@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).agg(F.max(VERSION_COLUMN)).first()[0]
 
 
+@dataclass
+class ParquetTable:
+    """An append-only table kept as a Parquet folder."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The stored rows, or None before the first append."""
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def append(self, rows: DataFrame) -> None:
+        append_rows(rows, self.path)
+
+
 @dataclass
 class JdbcTable:
     """A table in a SQL database reached through Spark's JDBC source."""
@@ -60,6 +78,7 @@ class JdbcTable:
     properties: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table; filters on it reach the database as a WHERE clause."""
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
     def read_id_ranges(self, spark: SparkSession, ranges: int, column: str = "id") -> DataFrame:

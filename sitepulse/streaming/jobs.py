@@ -24,6 +24,7 @@ from sitepulse.functions.visits import MIN_EVENT_MS, cart_log_line, event_millis
 from sitepulse.operators import leaderboard, messages, visits, windows
 from sitepulse.operators.visit_stats import assign_ids, max_id
 from sitepulse.schemas import MESSAGE_ID
+from sitepulse.sources.tables import JdbcTable, ParquetTable
 from sitepulse.sources.topics import Topic, from_instant, subscription_point
 from sitepulse.streaming.sinks import (SnapshotStore, line_sink, snapshot_writer,
                                        table_append_writer)
@@ -118,14 +119,14 @@ def start_long_visit_feed(spark: SparkSession, source: Topic, target: Topic, che
     return _start(target.sink(lines, checkpoint).outputMode("append"), trigger)
 
 
-def start_visit_log(spark: SparkSession, source: Topic, path: str, checkpoint: str,
+def start_visit_log(spark: SparkSession, source: Topic, path: str | None, checkpoint: str,
                     trigger: dict = DRAIN) -> StreamingQuery:
-    """Log every parsed visit as a labelled record line."""
+    """Log every parsed visit as a labelled record line (to the console when ``path`` is None)."""
     lines = visit_stream(spark, source).select(visit_log_line().alias("line"))
     return _start(line_sink(lines, path, checkpoint), trigger)
 
 
-def start_cart_replay(spark: SparkSession, carts: Topic, path: str, checkpoint: str,
+def start_cart_replay(spark: SparkSession, carts: Topic, path: str | None, checkpoint: str,
                       trigger: dict = DRAIN) -> StreamingQuery:
     """Print every carts-topic message with its record label, from the first message."""
     raw = carts.read_stream(spark, starting="earliest")
@@ -159,21 +160,23 @@ def start_scoreboard(spark: SparkSession, source: Topic, store: SnapshotStore, c
     return _start(writer, trigger)
 
 
-def start_window_stats(spark: SparkSession, source: Topic, table: str, checkpoint: str,
-                       clock: bool = True, trigger: dict = DRAIN) -> StreamingQuery:
+def start_window_stats(spark: SparkSession, source: Topic, table: str | JdbcTable,
+                       checkpoint: str, clock: bool = True, trigger: dict = DRAIN) -> StreamingQuery:
     """Append each closed five-second window's totals per action to visit_stats.
 
-    ``clock`` stamps visits with processing time, as the live job does;
-    otherwise windows use each visit's own time.  A retried batch adds no row
-    for a window and action already stored.
+    ``table`` is a Parquet folder or a :class:`JdbcTable`.  ``clock`` stamps
+    visits with processing time, as the live job does; otherwise windows use
+    each visit's own time.  A retried batch adds no row for a window and
+    action already stored.
     """
+    target = ParquetTable(table) if isinstance(table, str) else table
     raw = source.read_stream(spark)
     spread = not source.is_kafka
     totals = (clock_window_totals(raw, spread=spread) if clock
               else event_window_totals(raw, spread=spread))
     writer = (as_summaries(totals).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(table_append_writer(table, ["interval_timestamp", "last_action"],
+              .foreachBatch(table_append_writer(target, ["interval_timestamp", "last_action"],
                                                 assign_ids, max_id)))
     return _start(writer, trigger)
 

@@ -128,3 +128,35 @@ def test_arrival_windows_count_unparseable_visits(spark):
                             keep=("timestamp",))
     got = {(r.lastAction, r.total) for r in windows.duration_by_window(parsed, "timestamp").collect()}
     assert got == {("Catalog", 5), (None, None)}
+
+
+def test_stream_counts_a_redelivery_in_a_later_batch_once(spark, scratch):
+    topic = Topic("site.visits", path=f"{scratch}/topic")
+    rows = message_rows([visit_payload(0, "USA", "ShoppingCart", 5),
+                         visit_payload(1000, "India", "ShoppingCart", 7)])
+    _publish_batch(spark, topic, rows)
+    carts = Topic("site.carts", path=f"{scratch}/carts")
+    jobs.await_all([jobs.start_cart_feed(spark, topic, carts, f"{scratch}/cp")])
+    _publish_batch(spark, topic, rows[1:] + message_rows(
+        [visit_payload(1000, "India", "ShoppingCart", 7)], start_offset=2))
+    jobs.await_all([jobs.start_cart_feed(spark, topic, carts, f"{scratch}/cp")])
+    lines = sorted(r.value for r in spark.read.parquet(carts.path).collect())
+    # The copy at offset 1 counts once; the producer retry at offset 2 counts again.
+    assert lines == sorted([f"{BASE_MS + 1000},India,ShoppingCart,7"] * 2
+                           + [f"{BASE_MS},USA,ShoppingCart,5"])
+
+
+def test_window_stats_append_closed_windows_with_new_ids(spark, scratch):
+    topic = Topic("site.visits", path=f"{scratch}/topic")
+    _seven(spark).write.parquet(topic.path)
+    table = f"{scratch}/visit_stats"
+    spark.createDataFrame([(41, at(BASE_MS), "Catalog", 5)],
+                          "id long, interval_timestamp timestamp, last_action string, duration long"
+                          ).write.parquet(table)
+    jobs.await_all([jobs.start_window_stats(spark, topic, table, f"{scratch}/cp", clock=False)])
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    # (0 s, Catalog) was already stored, so only the other three closed windows are added.
+    assert rows == [(41, at(BASE_MS), "Catalog", 5),
+                    (42, at(BASE_MS), "ShoppingCart", 10),
+                    (43, at(BASE_MS + 5000), "FAQ", 1),
+                    (44, at(BASE_MS + 5000), "ShoppingCart", 20)]
