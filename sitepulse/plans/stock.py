@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators import stock
+from sitepulse.operators.ranking import materialize
 from sitepulse.operators.visit_stats import assign_ids, max_id
 from sitepulse.plans.common import run_dir
 from sitepulse.sources.tables import (append_rows, copy_table, read_latest, read_table,
@@ -52,7 +53,8 @@ def _accepted_groups(spark: SparkSession, tables_dir: str, work: str) -> DataFra
     """Conform the feed, quarantine what the tables refuse, return the fitting groups."""
     feed = _feed(spark, tables_dir)
     stock.rejected_rows(feed).write.parquet(f"{work}/rejected_rows")
-    totals = stock.rollup(stock.accepted_rows(feed))
+    # Checkpointed once: both the quarantine and the stored rows read these totals.
+    totals = materialize(stock.rollup(stock.accepted_rows(feed)))
     stock.overflowing_groups(totals).write.parquet(f"{work}/rejected_groups")
     return stock.fitting_groups(totals)
 
