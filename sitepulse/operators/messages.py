@@ -46,8 +46,9 @@ def spread_by_message(messages: DataFrame, partitions: int | None = None) -> Dat
     if messages.isStreaming or messages.rdd.getNumPartitions() < want:
         # A stream's batches cannot be sized up front; callers spread streams
         # whose source hands over whole files.
-        return messages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                    *MESSAGE_ID)
+        # No explicit count: batch plans let AQE size the partitions; a stream
+        # gets spark.sql.shuffle.partitions, which its state store also uses.
+        return messages.repartition(*MESSAGE_ID)
     return messages
 
 
