@@ -31,6 +31,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def _read_tasks(df: DataFrame) -> int:
+    """Partitions the plan's scan yields (planning only, no job); 0 if unknown."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 def spread_by_message(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -43,7 +51,7 @@ def spread_by_message(messages: DataFrame, partitions: int | None = None) -> Dat
     """
     spark = messages.sparkSession
     want = partitions or spark.sparkContext.defaultParallelism
-    if messages.isStreaming or messages.rdd.getNumPartitions() < want:
+    if messages.isStreaming or _read_tasks(messages) < want:
         # A stream's batches cannot be sized up front; callers spread streams
         # whose source hands over whole files.
         # No explicit count: batch plans let AQE size the partitions; a stream
