@@ -140,12 +140,14 @@ def start_scoreboard(spark: SparkSession, source: Topic, store: SnapshotStore, c
                      base: DataFrame | None = None, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep per-country duration totals current in ``store``.
 
-    Without ``base`` the scoreboard covers this run only (start it on a new
-    store and checkpoint).  With ``base`` (a saved snapshot) each stored score
-    is the base score plus this run's total.  Scores are written as absolute
-    values, so a retried batch never counts twice.
+    A fresh ``checkpoint`` starts a cleared board, so scores cover this run
+    only; a restart on the same checkpoint continues it.  With ``base`` (a
+    saved snapshot) each stored score is the base score plus this run's
+    total.  Scores are written as absolute values, so a retried batch never
+    counts twice.
     """
     scores = leaderboard.country_scores(visit_stream(spark, source, fields=("country", "duration")))
+    store.start_run(spark, checkpoint)
     to_absolute = None
     if base is not None:
         saved = base.select("country", "score")
@@ -195,6 +197,7 @@ def start_window_snapshot(spark: SparkSession, source: Topic, store: SnapshotSto
                           checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep every event-time window's running total current in ``store`` (open ones too)."""
     totals = event_window_totals(source.read_stream(spark), spread=not source.is_kafka)
+    store.start_run(spark, checkpoint)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(snapshot_writer(store)))
     return _start(writer, trigger)

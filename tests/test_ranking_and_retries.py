@@ -50,6 +50,7 @@ def test_top_rows(spark):
 
 def test_snapshot_store_retried_batch(spark, scratch):
     store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    store.start_run(spark, f"{scratch}/cp")
     store.seed(spark.createDataFrame([("A", 1.0), ("B", 2.0)], "country string, score double"))
     batch = spark.createDataFrame([("A", 5.0)], "country string, score double")
     store.write_batch(batch, 0)
@@ -89,6 +90,7 @@ def test_upsert_twice_changes_nothing(spark, data_root, scratch):
 
 def test_snapshot_store_compaction(spark, scratch):
     store = SnapshotStore(f"{scratch}/board", ["country"], ["score"], compact_every=2)
+    store.start_run(spark, f"{scratch}/cp")
     def rows(pairs):
         return spark.createDataFrame(pairs, "country string, score double")
     store.write_batch(rows([("A", 1.0), (None, 3.0)]), 0)
@@ -97,4 +99,21 @@ def test_snapshot_store_compaction(spark, scratch):
     store.write_batch(rows([("C", 5.0)]), 3)
     got = sorted(store.read(spark).collect(), key=lambda r: (r.country is None, r.country or ""))
     assert [tuple(r) for r in got] == [("A", 4.0), ("B", 2.0), ("C", 5.0), (None, 3.0)]
-    assert store._base_epoch(spark) == 2
+    assert store._base_epoch(spark, store.path) == 2
+
+
+def test_snapshot_store_new_run_starts_cleared(spark, scratch):
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "country string, score double")
+
+    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    store.start_run(spark, f"{scratch}/cp1")
+    store.write_batch(rows([("A", 1.0), ("B", 2.0)]), 0)
+    again = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    again.start_run(spark, f"{scratch}/cp1")           # a restart continues the run
+    assert sorted(tuple(r) for r in again.read(spark).collect()) == [("A", 1.0), ("B", 2.0)]
+    fresh = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    fresh.start_run(spark, f"{scratch}/cp2")            # a new start clears the board
+    fresh.write_batch(rows([("C", 3.0)]), 0)
+    reader = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    assert [tuple(r) for r in reader.read(spark).collect()] == [("C", 3.0)]
