@@ -53,8 +53,8 @@ def feed_violations(feed: DataFrame) -> DataFrame:
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    """(id, rule) for feed rows the table would refuse."""
-    return rule_rows(feed, ["id"], [(name, make()) for name, make in REJECT_RULES.items()])
+    """Feed rows the table would refuse, whole, with each rejecting rule they break."""
+    return rule_rows(feed, feed.columns, [(name, make()) for name, make in REJECT_RULES.items()])
 
 
 def accepted_rows(feed: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ def overflow_rules(totals: DataFrame) -> list[tuple[str, object]]:
 
 
 def overflowing_groups(totals: DataFrame) -> DataFrame:
-    """(stock_date, item_name, column) for each total outside its table type."""
-    return rule_rows(totals, GROUP_KEY, overflow_rules(totals), name="column")
+    """Each group's totals with a ``column`` naming each total outside its table type."""
+    return rule_rows(totals, totals.columns, overflow_rules(totals), name="column")
 
 
 def fitting_groups(totals: DataFrame) -> DataFrame:

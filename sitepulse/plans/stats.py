@@ -64,7 +64,7 @@ def visit_stats_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = visit_stats.summary_violations(_new_summaries(spark, tables_dir))
     quarantine = f"{run_dir(spark, 'visit-stats-violations')}/violations"
     found.write.parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("interval_timestamp", "last_action", "rule")
 
 
 def _working_table(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -84,16 +84,15 @@ def visit_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored.  Returns all new rows.
     """
     table = _working_table(spark, tables_dir, "visit-stats-backfill")
-    stored = spark.read.parquet(table)
-    numbered = visit_stats.assign_ids(_new_summaries(spark, tables_dir),
-                                      visit_stats.max_id(stored))
-    batch = f"{table}-batch"
-    numbered.write.parquet(batch)
-    new_rows = spark.read.parquet(batch)
+    after = visit_stats.max_id(spark.read.parquet(table))
+    numbered = materialize(visit_stats.assign_ids(_new_summaries(spark, tables_dir), after))
+    quarantine = f"{table}-violations"
+    visit_stats.summary_violations(numbered).write.parquet(quarantine)
     broken = too_long(F.col("last_action")) | outside_int(F.col("duration"))
-    new_rows.where(broken).write.parquet(f"{table}-violations")
-    append_rows(new_rows.where(~broken), table)
-    return new_rows
+    append_rows(numbered.where(~broken), table)
+    stored = spark.read.parquet(table).where(F.col("id") > F.lit(after))
+    refused = spark.read.parquet(quarantine).select(*STATS_COLUMNS).distinct()
+    return stored.unionByName(refused)
 
 
 def append_once(spark: SparkSession, table: str, summaries: DataFrame) -> int:

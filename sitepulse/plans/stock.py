@@ -46,7 +46,7 @@ def global_stock_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = stock.overflowing_groups(stock.global_rollup(_feed(spark, tables_dir)))
     quarantine = f"{run_dir(spark, 'global-stock-overflow')}/groups"
     found.write.parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).select(*stock.GROUP_KEY, "column")
 
 
 def _accepted_groups(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
