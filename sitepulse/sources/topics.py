@@ -10,7 +10,7 @@ restarted query neither skips nor repeats a file.  A Kafka topic needs the
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sitepulse.schemas import MESSAGE_SCHEMA
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 @dataclass
 class Topic:
@@ -107,14 +109,24 @@ def subscription_point(spark: SparkSession, checkpoint: str, instant: datetime |
     """
     path = f"{checkpoint}/subscription"
     try:
-        return spark.read.schema("since timestamp").json(path).first()[0]
-    except (AnalysisException, TypeError):
-        pass
+        recorded = spark.read.schema("since_us long").json(path).first()
+    except AnalysisException:
+        recorded = None
+    if recorded is not None and recorded[0] is not None:
+        return EPOCH + timedelta(microseconds=recorded[0])
     since = instant or datetime.now(timezone.utc)
-    spark.createDataFrame([(since,)], "since timestamp").coalesce(1).write.json(path)
+    if since.tzinfo is None:
+        since = since.replace(tzinfo=timezone.utc)
+    since_us = (since - EPOCH) // timedelta(microseconds=1)
+    # Overwrite: a record left half-written by a crashed start is replaced.
+    spark.createDataFrame([(since_us,)], "since_us long").coalesce(1).write.mode(
+        "overwrite").json(path)
     return since
 
 
 def from_instant(messages: DataFrame, since: datetime) -> DataFrame:
-    """Messages that arrived at or after ``since``."""
-    return messages.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+    """Messages that arrived at or after ``since`` (naive times are read as UTC)."""
+    if since.tzinfo is None:
+        since = since.replace(tzinfo=timezone.utc)
+    since_us = (since - EPOCH) // timedelta(microseconds=1)
+    return messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since_us)))
