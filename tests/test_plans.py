@@ -45,3 +45,17 @@ def test_country_totals_aggregate_before_the_shuffle(spark, data_root):
     plan = _plan(leaderboard.country_scores(parsed))
     assert "SortAggregate" not in plan
     assert "partial_sum" in plan
+
+
+def test_spread_input_is_parsed_where_it_is_read(spark, data_root, scratch):
+    """A topic stored in many files needs no spreading shuffle and gives the same answer."""
+    from oracle import compare, duck
+
+    tables = os.path.join(data_root, "sf0.001")
+    many = os.path.join(scratch, "tables")
+    source = spark.read.parquet(os.path.join(tables, "visit_messages.parquet"))
+    source.repartition(3 * spark.sparkContext.defaultParallelism).write.parquet(
+        os.path.join(many, "visit_messages.parquet"))
+    parsed = messages.visits(visit_messages(spark, many), fields=("country", "duration"))
+    assert "REPARTITION_BY_COL" not in _plan(parsed)
+    compare(visits.country_leaderboard(spark, many), duck(tables), visits.COUNTRY_LEADERBOARD_SQL)
