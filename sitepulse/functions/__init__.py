@@ -1,0 +1 @@
+"""Column expressions: payload decoding, parsing, time conversions, line formats, rule checks."""

@@ -1,0 +1 @@
+"""DataFrame operators shared by stored tables and streams."""

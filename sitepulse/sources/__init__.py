@@ -1,0 +1 @@
+"""Topics (Kafka or Parquet folders) and stored tables (Parquet, versioned Parquet, JDBC)."""

@@ -1,0 +1 @@
+"""Streaming jobs over the visits topic and their replay-safe sinks."""

@@ -63,3 +63,44 @@ def test_row_writer_sees_each_visit_once(spark, scratch):
                                        f"{scratch}/cp")])
     got = spark.read.json(f"{scratch}/rows").select("offset", "duration").collect()
     assert sorted((r.offset, r.duration) for r in got) == [(i, i) for i in range(50)]
+
+
+def test_batches_do_not_change_final_results(spark, data_root, scratch):
+    """The sf0.001 visits delivered as three arrival segments, one per micro-batch."""
+    import os
+    import time
+
+    from sitepulse.operators import leaderboard, messages as msg_ops, visits as visit_ops
+    from sitepulse.streaming.sinks import SnapshotStore
+
+    stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "visit_messages.parquet"))
+    cuts = stored.selectExpr("percentile_approx(timestamp, array(0.33, 0.66))").first()[0]
+    topic = Topic("site.visits", path=f"{scratch}/topic", options={"maxFilesPerTrigger": "1"})
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = stored
+        if lo is not None:
+            part = part.where(F.col("timestamp") >= F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("timestamp") < F.lit(hi))
+        part.coalesce(1).write.mode("append").parquet(topic.path)
+        time.sleep(1.1)
+
+    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    base = spark.createDataFrame([("Nowhere", 1.0), ("Brazil", 10.0)], "country string, score double")
+    resumed = SnapshotStore(f"{scratch}/resumed", ["country"], ["score"])
+    carts = Topic("site.carts", path=f"{scratch}/carts")
+    queries = [jobs.start_scoreboard(spark, topic, store, f"{scratch}/cp-board"),
+               jobs.start_scoreboard(spark, topic, resumed, f"{scratch}/cp-resumed", base=base),
+               jobs.start_cart_feed(spark, topic, carts, f"{scratch}/cp-carts")]
+    jobs.await_all(queries)
+    assert all(len(q.recentProgress) >= 3 for q in queries)
+
+    batch = leaderboard.country_scores(msg_ops.visits(stored))
+    assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, batch.collect()))
+    want_resumed = leaderboard.add_to_snapshot(base, batch)
+    assert sorted(map(tuple, resumed.read(spark).collect())) == sorted(
+        map(tuple, want_resumed.collect()))
+    want_lines = visit_ops.as_lines(visit_ops.abandoned_carts(msg_ops.visits(stored)))
+    assert sorted(r.value for r in spark.read.parquet(carts.path).collect()) == sorted(
+        r.value for r in want_lines.collect())
