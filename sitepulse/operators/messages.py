@@ -52,10 +52,10 @@ def spread_by_message(messages: DataFrame, partitions: int | None = None) -> Dat
     spark = messages.sparkSession
     want = partitions or spark.sparkContext.defaultParallelism
     if messages.isStreaming or _read_tasks(messages) < want:
-        # A stream's batches cannot be sized up front; callers spread streams
-        # whose source hands over whole files.
-        # No explicit count: batch plans let AQE size the partitions; a stream
-        # gets spark.sql.shuffle.partitions, which its state store also uses.
+        # A stream's batches cannot be sized up front, so callers decide (they
+        # spread folder topics, which hand over whole files).  No explicit
+        # count: batch plans let AQE size the partitions, and a stream gets
+        # spark.sql.shuffle.partitions, which its state store also uses.
         return messages.repartition(*MESSAGE_ID)
     return messages
 
@@ -85,9 +85,10 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
            keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """One parsed visit per distinct message.
 
-    Parsing runs before the deduplicating shuffle, so the shuffle carries the
-    few parsed fields instead of whole payloads; copies parse identically, so
-    the result is the same as deduplicating first.
+    Copies parse identically, so deduplicating the parsed rows equals
+    deduplicating the messages.  On a spread input the deduplication reuses
+    the spreading shuffle; otherwise parsing runs before the deduplicating
+    shuffle, which then carries the few parsed fields, not whole payloads.
     """
     parsed = parse_messages(messages, fields, keep)
     return distinct_messages(parsed).drop(*[c for c in MESSAGE_ID if c not in keep])
