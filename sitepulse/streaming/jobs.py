@@ -248,7 +248,7 @@ def start_foreach(spark: SparkSession, source: Topic, writer_obj, checkpoint: st
 class AnalyticsOutputs:
     """Where the four branches of the analytics job deliver."""
 
-    log_path: str
+    log_path: str | None
     carts: Topic
     scoreboard: SnapshotStore
     checkpoints: str
