@@ -85,20 +85,26 @@ def publish_keyed(rows: DataFrame, topic: Topic, order: list[str],
                   partitions: int | None = None) -> None:
     """Publish (key, value) rows so each key stays in one partition, in ``order``.
 
-    Rows are hash-partitioned by key, as a keyed topic places them, and
-    sorted within each partition, so one task sends each key's messages in
-    order.  A folder topic records the partition number in a ``partition``
-    folder level.  Per-key order means a key's messages are sent by one task.
+    Each key gets a topic partition from its hash, as a keyed topic places
+    it.  A Kafka topic receives each key's messages from one task, sorted, so
+    the broker keeps them in order; a key's messages must leave one producer
+    in sequence.  A folder topic records the partition in a ``partition``
+    folder level and is range-partitioned by (partition, key, order): a hot
+    key is split over several tasks, and the file names, which follow task
+    order, keep its messages in order.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.repartition(n, "key").withColumn("partition", F.expr(f"pmod(hash(key), {n})"))
-    ordered = placed.sortWithinPartitions("partition", "key", *order)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or tasks
+    placed = rows.withColumn("partition", F.expr(f"pmod(hash(key), {n})"))
     if topic.is_kafka:
+        ordered = placed.repartition(n, "key").sortWithinPartitions("key", *order)
         (ordered.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save())
-    else:
-        ordered.select("key", "value", "partition").write.mode("append").partitionBy(
-            "partition").parquet(topic.path)
+        return
+    ordered = placed.repartitionByRange(tasks, "partition", "key", *order).sortWithinPartitions(
+        "partition", "key", *order)
+    ordered.select("key", "value", "partition").write.mode("append").partitionBy(
+        "partition").parquet(topic.path)
 
 
 def subscription_point(spark: SparkSession, checkpoint: str, instant: datetime | None = None) -> datetime:

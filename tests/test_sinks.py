@@ -33,8 +33,9 @@ def test_restart_keeps_the_subscription_instant(spark, scratch):
 
 
 def test_keyed_publish_keeps_each_key_in_one_partition_in_order(spark, scratch):
-    countries = ["USA", "India", "Brazil", None]
-    payloads = [visit_payload(i, countries[i % 4], "Catalog", i % 20) for i in range(200)]
+    # USA is a hot key: two thirds of all messages.
+    countries = ["USA", "India", "USA", "Brazil", "USA", None]
+    payloads = [visit_payload(i, countries[i % 6], "Catalog", i % 20) for i in range(600)]
     rows = message_rows(payloads)
     shuffled = messages(spark, rows).repartition(7)
     target = Topic("site.visits.keyed", path=f"{scratch}/keyed")
@@ -45,12 +46,13 @@ def test_keyed_publish_keeps_each_key_in_one_partition_in_order(spark, scratch):
     by_key = {}
     for r in back:
         by_key.setdefault(r.key, []).append(r)
-    assert sum(len(v) for v in by_key.values()) == 200
+    assert sum(len(v) for v in by_key.values()) == 600
+    assert len({r.file for r in by_key["USA"]}) > 1      # the hot key is split over tasks
     for key, items in by_key.items():
         assert len({r.partition for r in items}) == 1
         in_file_order = [r.value for r in sorted(items, key=lambda r: (r.file, r.pos))]
         by_offset = [visit_payload(i, key, "Catalog", i % 20).replace(" ", "")
-                     for i in range(200) if countries[i % 4] == key]
+                     for i in range(600) if countries[i % 6] == key]
         assert in_file_order == by_offset
 
 
