@@ -106,3 +106,53 @@ def test_batches_do_not_change_final_results(spark, data_root, scratch):
     want_lines = visit_ops.as_lines(visit_ops.abandoned_carts(msg_ops.visits(stored)))
     assert sorted(r.value for r in spark.read.parquet(carts.path).collect()) == sorted(
         r.value for r in want_lines.collect())
+
+
+def test_clock_stamps_one_time_per_micro_batch(spark, scratch):
+    import time
+    topic = Topic("site.visits", path=f"{scratch}/topic", options={"maxFilesPerTrigger": "1"})
+    for start in (0, 10):
+        rows = message_rows([visit_payload(i, "USA", "Order", i + 1) for i in range(10)],
+                            start_offset=start)
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(topic.path)
+        time.sleep(1.1)
+    jobs.await_all([jobs.start_stamped_visits(spark, topic, f"{scratch}/out", f"{scratch}/cp")])
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r.offset for r in got) == list(range(20))
+    stamps = {}
+    for r in got:
+        stamps.setdefault(r.offset // 10, set()).add(r.processed_at)
+    assert all(len(s) == 1 and None not in s for s in stamps.values())
+    assert stamps[0] != stamps[1]
+
+
+def test_clock_windows_close_as_the_clock_moves_on(spark, scratch):
+    """Clock-stamped stats: a later micro-batch's clock closes the earlier window."""
+    import time
+    topic = Topic("site.visits", path=f"{scratch}/topic")
+    table = f"{scratch}/visit_stats"
+
+    def deliver(start, durations):
+        rows = message_rows([visit_payload(i, "USA", "Order", d) for i, d in enumerate(durations)],
+                            start_offset=start)
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(topic.path)
+        jobs.await_all([jobs.start_window_stats(spark, topic, table, f"{scratch}/cp", clock=True)])
+
+    deliver(0, [1, 2, 3])
+    time.sleep(11)                      # past the window end plus the watermark delay
+    deliver(3, [100])
+    stored = spark.read.parquet(table).collect()
+    assert [(r.id, r.last_action, r.duration) for r in stored] == [(1, "Order", 6)]
+
+
+def test_analytics_branches_deliver_every_row(spark, data_root, scratch):
+    import os
+
+    from sitepulse.operators import leaderboard, messages as msg_ops, visits as visit_ops
+    from sitepulse.plans import streams
+    folder = os.path.join(data_root, "sf0.001")
+    report = {r.branch: r.rows for r in streams.website_visit_analytics(spark, folder).collect()}
+    parsed = msg_ops.visits(spark.read.parquet(os.path.join(folder, "visit_messages.parquet")))
+    assert report["log"] == parsed.count()
+    assert report["carts"] == visit_ops.abandoned_carts(parsed).count()
+    assert report["scores"] == leaderboard.country_scores(parsed).count()
