@@ -96,5 +96,33 @@ class JdbcTable:
                                upperBound=max(hi, lo + 1), numPartitions=ranges,
                                properties=self.properties)
 
+    def read_balanced(self, spark: SparkSession, ranges: int, column: str = "id") -> DataFrame:
+        """Read in ``ranges`` slices holding about equal numbers of rows.
+
+        A min/max split puts nearly every row in one slice when a few ids lie
+        far from the rest.  Here a first read of ``column`` alone (in id
+        slices, in parallel) yields approximate quantiles, and each slice is
+        a WHERE range between consecutive quantiles.
+        """
+        ids = self.read_id_ranges(spark, ranges, column).select(column)
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = sorted(set(ids.approxQuantile(column, probs, 0.001)))
+        return spark.read.jdbc(self.url, self.table, predicates=id_range_predicates(column, bounds),
+                               properties=self.properties)
+
     def append(self, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+
+
+def id_range_predicates(column: str, bounds: list) -> list[str]:
+    """WHERE clauses that split ``column`` at ``bounds`` (ascending), each row in exactly one.
+
+    The first range is open below and the last open above; a null id falls in
+    the first.
+    """
+    if not bounds:
+        return ["1 = 1"]
+    clauses = [f"{column} < {bounds[0]} OR {column} IS NULL"]
+    clauses += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
+    clauses.append(f"{column} >= {bounds[-1]}")
+    return clauses

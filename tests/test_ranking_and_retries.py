@@ -117,3 +117,12 @@ def test_snapshot_store_new_run_starts_cleared(spark, scratch):
     fresh.write_batch(rows([("C", 3.0)]), 0)
     reader = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
     assert [tuple(r) for r in reader.read(spark).collect()] == [("C", 3.0)]
+
+
+def test_id_range_predicates_cover_every_id_once(spark):
+    from sitepulse.sources.tables import id_range_predicates
+    ids = spark.createDataFrame([(i,) for i in [1, 2, 3, 50, 51, 10**12, None]], "id long")
+    predicates = id_range_predicates("id", [2, 51, 1000])
+    hits = [r.id for p in predicates for r in ids.where(p).collect()]
+    assert sorted(hits, key=lambda v: (v is not None, v or 0)) == [None, 1, 2, 3, 50, 51, 10**12]
+    assert id_range_predicates("id", []) == ["1 = 1"]
