@@ -21,6 +21,11 @@ CART_LOG_LABEL = "Retrieved Shopping Card Record  : "
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
+# Strict JSON: no single-quoted strings and no NaN or Infinity tokens, which
+# Spark's JSON reader would otherwise accept.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,7 +44,7 @@ def parse_visit(text: Column | str) -> Column:
     nulls; a null or empty payload gives a null struct.  A JSON number for
     visitDate keeps its digits as text.
     """
-    return F.from_json(_col(text), VISIT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(_col(text), VISIT_SCHEMA, JSON_OPTIONS)
 
 
 def visit_fields(parsed: Column | str) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitepulse.functions.visits import decode_payload
+from sitepulse.functions.visits import JSON_OPTIONS, decode_payload
 from sitepulse.schemas import MESSAGE_ID, VISIT_SCHEMA
 
 # How long after its arrival a redelivered copy can still show up in a stream.
@@ -76,7 +76,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHE
     instead of once in a pushed-down filter and again in the projection.
     """
     schema = _visit_schema(fields)
-    parsed = F.from_json(decode_payload("value"), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(decode_payload("value"), schema, JSON_OPTIONS)
     ids = [c for c in MESSAGE_ID if c not in keep]
     return messages.select(*ids, *keep, F.inline(F.array(parsed)))
 

@@ -57,6 +57,9 @@ class Topic:
         """The topic as a stream from its first message ("earliest") or from now ("latest")."""
         if self.is_kafka:
             return self._kafka(spark.readStream).option("startingOffsets", starting).load()
+        if starting != "earliest":
+            raise ValueError("a folder topic is read from its first file; to subscribe from an "
+                             "instant, filter with from_instant (see start_from_latest)")
         reader = self._files(spark.readStream)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

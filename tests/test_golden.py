@@ -160,3 +160,11 @@ def test_window_stats_append_closed_windows_with_new_ids(spark, scratch):
                     (42, at(BASE_MS), "ShoppingCart", 10),
                     (43, at(BASE_MS + 5000), "FAQ", 1),
                     (44, at(BASE_MS + 5000), "ShoppingCart", 20)]
+
+
+def test_payloads_that_are_not_strict_json(spark):
+    # Made-up payloads: single quotes and NaN are not JSON.
+    payloads = ["{'visitDate':'1','country':'A','lastAction':'B','duration':2}",
+                '{"visitDate":"1","country":"A","lastAction":"B","duration":NaN}']
+    rows = msg_ops.visits(messages(spark, message_rows(payloads))).orderBy("offset").collect()
+    assert [(r.visitDate, r.country, r.lastAction, r.duration) for r in rows] == [(None,) * 4] * 2
