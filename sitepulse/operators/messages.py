@@ -96,17 +96,22 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
 
 def visit_stream(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
                  keep: Sequence[str] = ("partition", "offset", "timestamp"),
-                 horizon: str = REDELIVERY_HORIZON, spread: bool = True) -> DataFrame:
-    """Streaming form of :func:`visits`, deduplicating by arrival time.
-
-    Copies of a message share its arrival timestamp, so keeping each message
-    id for ``horizon`` past its arrival bounds the deduplication state.
-    With ``spread`` the raw messages are partitioned by message id before
-    parsing; the deduplication needs exactly that partitioning, so this
-    costs no extra shuffle.
+                 horizon: str = REDELIVERY_HORIZON, dedup: bool = True) -> DataFrame:
+    """Streaming form of :func:`visits`.
+
+    With ``dedup`` (streams replayed from stored dumps, which can repeat a
+    message) copies are removed by message id: copies share their arrival
+    timestamp, so keeping each id for ``horizon`` past its arrival bounds the
+    state.  The raw messages are then partitioned by message id before
+    parsing, which spreads whole-file batches over every core and is exactly
+    the partitioning the deduplication needs.  A Kafka stream never hands a
+    query the same offset twice, so it needs no deduplication state.
     """
     keep = list(dict.fromkeys([*keep, "timestamp"]))
-    parsed = parse_messages(spread_by_message(messages) if spread else messages, fields, keep)
+    if not dedup:
+        return parse_messages(messages, fields, keep).drop(
+            *[c for c in MESSAGE_ID if c not in keep])
+    parsed = parse_messages(spread_by_message(messages), fields, keep)
     return (parsed.withWatermark("timestamp", horizon)
             .dropDuplicatesWithinWatermark(MESSAGE_ID)
             .drop(*[c for c in MESSAGE_ID if c not in keep]))

@@ -2,7 +2,9 @@
 
 Each job reads the topic itself (streaming queries do not share a scan), so
 one failing sink never stalls the others, and each has its own checkpoint.
-All of them deduplicate redelivered messages before counting anything.
+Streams replayed from stored dumps (folder topics) remove repeated copies of
+a message before counting anything; a Kafka stream delivers each offset to a
+query once, so it carries no deduplication state.
 
 Triggers: ``{"availableNow": True}`` drains what the topic holds and stops;
 ``{"processingTime": "5 seconds"}`` runs until stopped.
@@ -49,6 +51,12 @@ def _start(writer, trigger: dict, name: str | None = None) -> StreamingQuery:
 
 # --- Transforms (shared by stored tables and streams) ------------------------
 
+def _without_copies(raw: DataFrame) -> DataFrame:
+    """Raw messages of a replayed dump with repeated copies removed (by arrival time)."""
+    return (raw.withWatermark("timestamp", messages.REDELIVERY_HORIZON)
+            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+
+
 def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = None,
                  fields: Sequence[str] = ("visitDate", "country", "lastAction", "duration"),
                  keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -56,44 +64,49 @@ def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = Non
     raw = topic.read_stream(spark)
     if since is not None:
         raw = from_instant(raw, since)
-    return messages.visit_stream(raw, fields=fields, keep=keep, spread=not topic.is_kafka)
+    return messages.visit_stream(raw, fields=fields, keep=keep, dedup=not topic.is_kafka)
 
 
 def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
-                        delay: str = WATERMARK_DELAY, spread: bool = False) -> DataFrame:
+                        delay: str = WATERMARK_DELAY, dedup: bool = True) -> DataFrame:
     """Duration per event-time window and last action of raw topic messages.
 
-    The watermark trails the newest event time by ``delay``.  Copies are
-    removed per (window, message id), so deduplication forgets a message and
-    drops a late row exactly when the window aggregate does.  ``spread``
-    partitions whole-file batches by message id so parsing uses every core.
+    The watermark trails the newest event time by ``delay``.  With ``dedup``
+    (streams replayed from stored dumps) whole-file batches are spread by
+    message id and copies are removed per (window, message id), so the
+    deduplication forgets a message and drops a late row exactly when the
+    window aggregate does.
     """
-    parsed = messages.parse_messages(messages.spread_by_message(raw) if spread else raw,
+    parsed = messages.parse_messages(messages.spread_by_message(raw) if dedup else raw,
                                      fields=("visitDate", "lastAction", "duration"),
                                      keep=("partition", "offset"))
     shifted = F.timestamp_millis(event_millis("visitDate") + F.lit(EVENT_AXIS_SHIFT_MS))
     timed = parsed.withColumn("event_time", shifted).withWatermark("event_time", delay)
     windowed = windows.assign_window(timed, "event_time", size)
-    totals = windows.sum_by_window(windowed.dropDuplicates(["window", *MESSAGE_ID]))
+    if dedup:
+        windowed = windowed.dropDuplicates(["window", *MESSAGE_ID])
+    totals = windows.sum_by_window(windowed)
     back = {c: F.timestamp_millis(F.unix_millis(c) - F.lit(EVENT_AXIS_SHIFT_MS))
             for c in ("window_start", "window_end")}
     return totals.withColumns(back)
 
 
 def clock_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
-                        delay: str = WATERMARK_DELAY, spread: bool = False) -> DataFrame:
+                        delay: str = WATERMARK_DELAY, dedup: bool = True) -> DataFrame:
     """Duration per processing-time window and last action, as the live job counts.
 
-    Each row is stamped with its micro-batch's clock time.  Copies of a
-    message within one window are counted once.
+    Each row is stamped with its micro-batch's clock time.  With ``dedup``
+    copies of a message within one window are counted once.
     """
-    parsed = messages.parse_messages(messages.spread_by_message(raw) if spread else raw,
+    parsed = messages.parse_messages(messages.spread_by_message(raw) if dedup else raw,
                                      fields=("lastAction", "duration"),
                                      keep=("partition", "offset"))
     stamped = parsed.withColumn("processed_at", F.current_timestamp())
     timed = stamped.withWatermark("processed_at", delay)
     windowed = windows.assign_window(timed, "processed_at", size)
-    return windows.sum_by_window(windowed.dropDuplicates(["window", *MESSAGE_ID]))
+    if dedup:
+        windowed = windowed.dropDuplicates(["window", *MESSAGE_ID])
+    return windows.sum_by_window(windowed)
 
 
 def as_summaries(totals: DataFrame) -> DataFrame:
@@ -130,8 +143,7 @@ def start_cart_replay(spark: SparkSession, carts: Topic, path: str | None, check
                       trigger: dict = DRAIN) -> StreamingQuery:
     """Print every carts-topic message with its record label, from the first message."""
     raw = carts.read_stream(spark, starting="earliest")
-    distinct = (raw.withWatermark("timestamp", messages.REDELIVERY_HORIZON)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    distinct = raw if carts.is_kafka else _without_copies(raw)
     return _start(line_sink(distinct.select(cart_log_line().alias("line")), path, checkpoint),
                   trigger)
 
@@ -173,9 +185,9 @@ def start_window_stats(spark: SparkSession, source: Topic, table: str | JdbcTabl
     """
     target = ParquetTable(table) if isinstance(table, str) else table
     raw = source.read_stream(spark)
-    spread = not source.is_kafka
-    totals = (clock_window_totals(raw, spread=spread) if clock
-              else event_window_totals(raw, spread=spread))
+    dedup = not source.is_kafka
+    totals = (clock_window_totals(raw, dedup=dedup) if clock
+              else event_window_totals(raw, dedup=dedup))
     writer = (as_summaries(totals).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(table_append_writer(target, ["interval_timestamp", "last_action"],
@@ -187,7 +199,7 @@ def start_event_windows(spark: SparkSession, source: Topic, path: str, checkpoin
                         trigger: dict = DRAIN, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each closed event-time window once, to a Parquet folder."""
     raw = source.read_stream(spark, max_files_per_trigger=max_files_per_trigger)
-    totals = event_window_totals(raw, spread=not source.is_kafka)
+    totals = event_window_totals(raw, dedup=not source.is_kafka)
     writer = (totals.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
@@ -196,7 +208,7 @@ def start_event_windows(spark: SparkSession, source: Topic, path: str, checkpoin
 def start_window_snapshot(spark: SparkSession, source: Topic, store: SnapshotStore,
                           checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Keep every event-time window's running total current in ``store`` (open ones too)."""
-    totals = event_window_totals(source.read_stream(spark), spread=not source.is_kafka)
+    totals = event_window_totals(source.read_stream(spark), dedup=not source.is_kafka)
     store.start_run(spark, checkpoint)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(snapshot_writer(store)))
@@ -221,8 +233,7 @@ def start_from_latest(spark: SparkSession, source: Topic, path: str, checkpoint:
     """
     start_at = subscription_point(spark, checkpoint, since)
     raw = from_instant(source.read_stream(spark), start_at)
-    distinct = (raw.withWatermark("timestamp", messages.REDELIVERY_HORIZON)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    distinct = raw if source.is_kafka else _without_copies(raw)
     writer = (distinct.select("topic", "partition", "offset", "timestamp", "key", "value")
               .writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", f"{checkpoint}/query"))
