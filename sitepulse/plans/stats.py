@@ -103,8 +103,7 @@ def append_once(spark: SparkSession, table: str, summaries: DataFrame) -> int:
     """
     stored = spark.read.parquet(table)
     fresh = visit_stats.new_summaries(summaries, stored)
-    numbered = visit_stats.assign_ids(fresh, visit_stats.max_id(stored))
-    added = numbered.count()
+    numbered, added = visit_stats.assign_ids_counted(fresh, visit_stats.max_id(stored))
     if added:
         append_rows(numbered.select(*STATS_COLUMNS), table)
     return added
