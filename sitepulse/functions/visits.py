@@ -47,12 +47,6 @@ def parse_visit(text: Column | str) -> Column:
     return F.from_json(_col(text), VISIT_SCHEMA, JSON_OPTIONS)
 
 
-def visit_fields(parsed: Column | str) -> list[Column]:
-    """The four visit fields of a parsed struct as top-level columns."""
-    p = _col(parsed)
-    return [p.getField(name).alias(name) for name in VISIT_SCHEMA.fieldNames()]
-
-
 def event_millis(visit_date: Column | str = "visitDate") -> Column:
     """visitDate as epoch milliseconds when it is integer text in years 1-9999."""
     text = _col(visit_date)
