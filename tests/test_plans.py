@@ -59,3 +59,18 @@ def test_spread_input_is_parsed_where_it_is_read(spark, data_root, scratch):
     parsed = messages.visits(visit_messages(spark, many), fields=("country", "duration"))
     assert "REPARTITION_BY_COL" not in _plan(parsed)
     compare(visits.country_leaderboard(spark, many), duck(tables), visits.COUNTRY_LEADERBOARD_SQL)
+
+
+def test_stream_transforms_stay_in_the_jvm(spark, data_root):
+    from sitepulse.operators import visits as visit_ops
+    from sitepulse.plans.common import visits_topic
+    from sitepulse.streaming import jobs
+
+    topic = visits_topic(os.path.join(data_root, "sf0.001"))
+    raw = topic.read_stream(spark)
+    streams = [jobs.event_window_totals(raw), jobs.clock_window_totals(raw),
+               visit_ops.as_lines(visit_ops.abandoned_carts(jobs.visit_stream(spark, topic)))]
+    for df in streams:
+        assert df.isStreaming
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
