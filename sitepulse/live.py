@@ -5,18 +5,45 @@ side on a processing-time trigger, reading the visits topic from Kafka
 (``--servers``) or from a folder of Parquet messages (``--topic-path``), and
 runs until one of them stops or fails.  Every output and checkpoint lives
 under ``--out`` (shared storage on a cluster); restarting with the same
-``--out`` resumes every branch where it stopped.
+``--out`` resumes every branch where it stopped.  ``--report`` prints the
+current leaderboard and stats totals of a live job's ``--out`` and exits.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from sitepulse.operators import leaderboard, visit_stats
+from sitepulse.schemas import VISIT_STATS_SCHEMA
 from sitepulse.session import build_session
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
 from sitepulse.streaming.sinks import SnapshotStore
 
+SCOREBOARD_DDL = "country string, score double"
+
+
+def scoreboard(out: str) -> SnapshotStore:
+    """The live job's scoreboard store under ``out``."""
+    return SnapshotStore(f"{out.rstrip('/')}/scoreboard", ["country"], ["score"], SCOREBOARD_DDL)
+
+
+def live_leaderboard(spark: SparkSession, out: str) -> DataFrame:
+    """The live scoreboard ranked from the highest score, numbered from 1."""
+    return leaderboard.rank_scores(scoreboard(out).read(spark), stored=True)
+
+
+def live_stats_report(spark: SparkSession, out: str) -> DataFrame:
+    """Latest id, summary rows and total duration of the live job's visit_stats."""
+    try:
+        stats = spark.read.parquet(f"{out.rstrip('/')}/visit_stats")
+    except AnalysisException:
+        stats = spark.createDataFrame([], VISIT_STATS_SCHEMA)
+    return visit_stats.report(stats)
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sitepulse.live", description=__doc__.splitlines()[0])
@@ -28,20 +55,26 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--every", default="5 seconds", help="micro-batch interval")
     parser.add_argument("--log-to-console", action="store_true",
                         help="print visit records instead of storing them")
+    parser.add_argument("--report", action="store_true",
+                        help="print the current leaderboard and stats totals of --out, then exit")
     args = parser.parse_args(argv)
+    out = args.out.rstrip("/")
+    if args.report:
+        spark = build_session(app_name="sitepulse-live-report")
+        live_leaderboard(spark, out).orderBy("position").show(50, truncate=False)
+        live_stats_report(spark, out).show(truncate=False)
+        return
     if not args.servers and not args.topic_path:
         parser.error("give --servers or --topic-path")
 
     spark = build_session(app_name="sitepulse-live")
-    out = args.out.rstrip("/")
     source = Topic(args.visits_topic, servers=args.servers, path=args.topic_path)
     carts = (Topic(args.carts_topic, servers=args.servers) if args.servers
              else Topic(args.carts_topic, path=f"{out}/carts"))
     outputs = jobs.AnalyticsOutputs(
         log_path=None if args.log_to_console else f"{out}/visit_log",
         carts=carts,
-        scoreboard=SnapshotStore(f"{out}/scoreboard", ["country"], ["score"],
-                                 "country string, score double"),
+        scoreboard=scoreboard(out),
         checkpoints=f"{out}/checkpoints",
         stats_table=f"{out}/visit_stats")
     queries = jobs.start_website_analytics(spark, source, outputs,

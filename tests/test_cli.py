@@ -9,3 +9,25 @@ def test_runner_lists_reports_and_jobs():
                  "abandoned_cart_feed", "website_visit_analytics"):
         assert name in names
     assert not [n for n in names if n.startswith("_")]
+
+
+def test_live_reports_over_a_drained_run(spark, data_root, scratch):
+    import os
+
+    from sitepulse.live import live_leaderboard, live_stats_report, scoreboard
+    from sitepulse.plans.common import visits_topic
+    from sitepulse.sources.topics import Topic
+    from sitepulse.streaming import jobs
+
+    out = f"{scratch}/live"
+    outputs = jobs.AnalyticsOutputs(log_path=f"{out}/visit_log",
+                                    carts=Topic("site.carts", path=f"{out}/carts"),
+                                    scoreboard=scoreboard(out), checkpoints=f"{out}/checkpoints",
+                                    stats_table=f"{out}/visit_stats")
+    jobs.await_all(jobs.start_website_analytics(
+        spark, visits_topic(os.path.join(data_root, "sf0.001")), outputs))
+    board = live_leaderboard(spark, out).orderBy("position").collect()
+    assert [r.position for r in board] == list(range(1, len(board) + 1))
+    assert all(a.score >= b.score for a, b in zip(board, board[1:]))
+    report = live_stats_report(spark, out).first()
+    assert report.total_records >= 0 and report.latest_id >= 0
