@@ -17,15 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.operators import leaderboard, visit_stats
-from sitepulse.schemas import VISIT_STATS_SCHEMA
+from sitepulse.schemas import SCOREBOARD_DDL, VISIT_STATS_SCHEMA
 from sitepulse.session import build_session
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
 from sitepulse.streaming.sinks import SnapshotStore
 
-SCOREBOARD_DDL = "country string, score double"
-
-
 def scoreboard(out: str) -> SnapshotStore:
     """The live job's scoreboard store under ``out``."""
     return SnapshotStore(f"{out.rstrip('/')}/scoreboard", ["country"], ["score"], SCOREBOARD_DDL)

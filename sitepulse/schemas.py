@@ -59,6 +59,9 @@ GLOBAL_STOCK_SCHEMA = T.StructType([
     T.StructField("closing_value", T.DecimalType(10, 2), False),
 ])
 
+# The scoreboard as a DDL string, for empty snapshots.
+SCOREBOARD_DDL = "country string, score double"
+
 SCOREBOARD_SCHEMA = T.StructType([
     T.StructField("country", T.StringType(), False),
     T.StructField("score", T.DoubleType(), False),
