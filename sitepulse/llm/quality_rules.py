@@ -75,14 +75,14 @@ def common_words(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     return ranked.select("lang", "word", band.alias("band"))
 
 
-def distance(counts: Sequence[Column], reference: Sequence[float]) -> Column:
-    """Jensen-Shannon distance (base 2, from 0 to 1) of counts from a reference of counts."""
-    total, all_of_it = sum(counts), max(sum(reference), 1)
-    terms = []
-    for count, other in zip(counts, reference):
-        p, q = count / F.greatest(total, F.lit(1)), F.lit(other / all_of_it)
-        for x in (p, q):
-            terms.append(F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0))
+def distance(shares: Sequence[Column], reference: Sequence[float]) -> Column:
+    """Jensen-Shannon distance (base 2, from 0 to 1) of shares from a reference of counts."""
+    total, terms = max(sum(reference), 1), []
+    for p, count in zip(shares, reference):
+        q = count / total
+        terms.append(F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0))
+        if q:
+            terms.append(F.lit(q) * F.log2(2 * q / (p + q)))
     return F.sqrt(F.greatest(sum(terms) / 2, F.lit(0.0)))
 
 
@@ -116,26 +116,35 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .agg(F.any_value("lang").alias("_lang"), *[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))])
             if slot else None)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    by_characters = by_words = F.lit(0.0)
+    size = F.greatest(sum(F.col(c) for c in CHARACTERS), F.lit(1))
+    facts = _once(facts, *[(F.col(c) / size).alias(f"{c}_share") for c in CHARACTERS])
+    by_characters, by_words = [F.lit(0.0)], [F.lit(0.0)]
     if hits is not None:
         hits = hits.checkpoint()
         sums = {r["_lang"]: r for r in hits.where("_lang is not null").groupBy("_lang")
                 .agg(*[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))]).collect()}
         sizes = {r["lang"]: r["n"] for r in facts.groupBy("lang").agg(F.sum("n_words").alias("n")).collect()}
         facts = facts.join(hits.drop("_lang"), "row", "left")
-        found = []
-        for lang in languages:
+        words = F.greatest("n_words", F.lit(1))
+        by_characters, by_words = [], []
+        for number, lang in enumerate(languages):
             places = [k for k, (of, _) in enumerate(slot) if of == lang]
-            inside = [F.coalesce(F.col(f"_{k}"), F.lit(0)) for k in places]
-            reference = [float(sums[lang][f"_{k}"]) if lang in sums else 0.0 for k in places]
-            found.append(distance([*inside, F.col("n_words") - sum(inside)],
-                                  [*reference, float(sizes[lang] or 0) - sum(reference)]))
-        least = lambda columns: F.least(*columns) if len(columns) > 1 else columns[0]
-        by_words = least(found)
-        by_characters = least([distance([F.col(c) for c in CHARACTERS], classes[lang]) for lang in languages])
+            inside = [F.coalesce(F.col(f"_{k}") / words, F.lit(0.0)) for k in places]
+            facts = _once(facts, *[x.alias(f"_in_{k}") for k, x in zip(places, inside)])
+            inside = [F.col(f"_in_{k}") for k in places]
+            reference = [float(sums[lang][f"_{k}"] or 0) if lang in sums else 0.0 for k in places]
+            facts = _once(facts, distance([F.col(f"{c}_share") for c in CHARACTERS], classes[lang])
+                          .alias(f"_characters_{number}"),
+                          distance([*inside, F.greatest(1 - sum(inside), F.lit(0.0))],
+                                   [*reference, max(float(sizes[lang] or 0) - sum(reference), 0.0)])
+                          .alias(f"_words_{number}"))
+            by_characters.append(F.col(f"_characters_{number}"))
+            by_words.append(F.col(f"_words_{number}"))
+    least = lambda columns: F.least(*columns) if len(columns) > 1 else columns[0]
     return (facts.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), by_characters.alias("character_distance"), by_words.alias("word_distance"))
+        failed.alias("base_failed"), least(by_characters).alias("character_distance"),
+        least(by_words).alias("word_distance"))
         .withColumn("kept", ~F.col("base_failed")
                     & ((F.col("n_words") < LEAST_WORDS)
                        | ((F.col("character_distance") <= FARTHEST_CHARACTERS)

@@ -28,7 +28,11 @@ WIDE_SPACES = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{
 
 
 class PieceTable:
-    """Token ids, or only their number, of every distinct piece of text met so far."""
+    """Token ids, or only their number, of every distinct piece of text met so far.
+
+    ``encode`` turns texts into sequences of ids, or into anything whose length
+    is their number if only that is kept.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list], keep_ids: bool,
                  entries: int = TABLE_ENTRIES):
@@ -64,7 +68,7 @@ class PieceTable:
         encoded = []
         for low in range(0, len(texts), 20_000):
             found = self.encode(texts[low:low + 20_000])
-            encoded += [np.array(x.ids, np.uint16) for x in found] if self.keep_ids else map(len, found)
+            encoded += [np.array(x, np.uint16) for x in found] if self.keep_ids else map(len, found)
         lengths = np.array([len(x) for x in encoded] if self.keep_ids else encoded, np.int32)
         if self.keep_ids:
             starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
@@ -87,7 +91,11 @@ def worker_table(definition: str, keep_ids: bool) -> tuple[object, PieceTable]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
-        encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+        def encode(texts: list[str]) -> list:
+            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [x.ids for x in found] if keep_ids else found
+
         _TABLES[key] = tokenizer, PieceTable(encode, keep_ids)
     return _TABLES[key]
 

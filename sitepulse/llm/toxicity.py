@@ -211,7 +211,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 60) -> tuple[float, flo
         curve = (design * (p * (1 - p))[:, None]).T @ design + ridge
         step = np.linalg.solve(curve, slope)
         weights = weights - step * min(1, 5 / max(np.abs(step).max(), 1e-9))
-    slope = float(weights[0]) if abs(weights[0]) > 1e-9 else 1e-9
+    slope = max(float(weights[0]), 1e-9)  # more toxic wording never lowers the score
     return slope / scale, -float(weights[1]) / slope * scale
 
 
@@ -243,3 +243,20 @@ def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id",
     found = _differences(rows, model, f"id {rows.schema['id'].dataType.simpleString()}")
     steps = F.lit(float(model.slope)) * (F.col("difference") - F.lit(float(model.middle)))
     return found.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-steps))).alias("score"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float,
+                  text_col: str = "text") -> DataFrame:
+    """The rows whose score is below ``threshold``, with all their columns and without a shuffle."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # The score reaches the threshold where the difference reaches this.
+    least = model.middle + float(np.log(threshold / (1 - threshold))) / model.slope
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in groups(batch, text_col):
+                yield rows.filter(pa.array(shared.value.differences(data, offsets) < least))
+
+    return docs.mapInArrow(keep, docs.schema)
