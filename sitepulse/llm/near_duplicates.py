@@ -26,6 +26,8 @@ SHINGLE = 5
 # A pair at similarity 0.85 misses all bands with a chance below one in a million.
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
+# Bits of the filter that picks the texts to compare: 8 MB, however many there are.
+FILTER_BITS = 1 << 26
 # Members of a bucket that are compared with each other at once.
 BLOCK = 1000
 
@@ -101,14 +103,34 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "n_shingles", "print_a", "print_b", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in groups(batch):
-            shingle, bounds = shingles(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.ListArray.from_arrays(bounds.astype(np.int32),
-                                                             pa.array(shingle.view(np.int64)))],
-                ["id", "members"])
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, members) of the wanted documents, members as 32-bit hashes.
+
+    A bit filter of fixed size passes the wanted ids and a few others, so that
+    only sets that are needed cross the network, and no texts.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = (wanted.select(place.alias("at")).groupBy((F.col("at") / 64).cast("int").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).toArrow())
+    passes = np.zeros(FILTER_BITS // 64, np.uint64)
+    passes[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(passes)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("at").to_numpy().astype(np.uint64)
+            chosen = shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)
+            for rows, data, offsets in groups(batch.filter(pa.array(chosen == 1))):
+                shingle, bounds = shingles(data, offsets)
+                members = pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), pa.ListArray.from_arrays(bounds.astype(np.int32), members)],
+                    ["id", "members"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = (docs.where(F.col("id").isNotNull()).select("id", "text", place.alias("at"))
+            .mapInArrow(build, f"id {kind}, members array<int>"))
+    return sets.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _spanning_links(percent: int):
@@ -179,8 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(rows.where("id is not null").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                  .mapInArrow(_sets, f"id {kind}, members array<bigint>"), "sets")
+    sets = stored(_shingle_sets(rows, wanted), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("members").alias(f"{name}_members"))
     shared = F.size(F.array_intersect("a_members", "b_members"))
     links = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(
