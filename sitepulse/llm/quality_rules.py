@@ -86,6 +86,17 @@ def distance(shares: Sequence[Column], reference: Sequence[float]) -> Column:
     return F.sqrt(F.greatest(sum(terms) / 2, F.lit(0.0)))
 
 
+def _common_word_hits(rows: DataFrame, slot: list[tuple[str, int]]) -> DataFrame:
+    """Per row: how many of its words are in each language's band of common words."""
+    common = common_words(rows).checkpoint()  # thirty words a language
+    lists = common.groupBy("word").agg(*[
+        F.max(((F.col("lang") == lang) & (F.col("band") == band)).cast("long")).alias(f"_{k}")
+        for k, (lang, band) in enumerate(slot)])
+    words = rows.select("row", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    return (words.join(F.broadcast(lists), "word").groupBy("row")
+            .agg(F.any_value("lang").alias("_lang"), *[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))]))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> DataFrame:
     """Per row: counts over the whole text, the base rules' verdict, and whether to keep it.
@@ -105,16 +116,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = {r["lang"]: [float(r[c] or 0) for c in CHARACTERS] for r in
                facts.where("lang is not null").groupBy("lang").agg(*[F.sum(c).alias(c) for c in CHARACTERS]).collect()}
     languages = sorted(classes)
-    common = common_words(rows).checkpoint()  # thirty words a language
     slot = [(lang, band) for lang in languages for band in range(len(BANDS))]
-    words = rows.select("row", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    # One row per word with a flag for each language and band that has it.
-    lists = common.groupBy("word").agg(*[
-        F.max(((F.col("lang") == lang) & (F.col("band") == band)).cast("long")).alias(f"_{k}")
-        for k, (lang, band) in enumerate(slot)])
-    hits = (words.join(F.broadcast(lists), "word").groupBy("row")
-            .agg(F.any_value("lang").alias("_lang"), *[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))])
-            if slot else None)
+    hits = _common_word_hits(rows, slot) if slot else None
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     size = F.greatest(sum(F.col(c) for c in CHARACTERS), F.lit(1))
     facts = _once(facts, *[(F.col(c) / size).alias(f"{c}_share") for c in CHARACTERS])
