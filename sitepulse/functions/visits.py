@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.schemas import VISIT_SCHEMA
 
@@ -19,7 +20,7 @@ MAX_EVENT_MS = 253402300799999
 VISIT_LOG_LABEL = "Retrieved Visit Record  : "
 CART_LOG_LABEL = "Retrieved Shopping Card Record  : "
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # Strict JSON: no single-quoted strings and no NaN or Infinity tokens, which
 # Spark's JSON reader would otherwise accept.
@@ -36,15 +37,30 @@ def decode_payload(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+def parse_objects(text: Column | str, schema: T.StructType = VISIT_SCHEMA) -> Column:
+    """Parse a payload as a list of objects, for :func:`single_object` to judge.
+
+    The text is read between brackets and before a closing null: one object
+    gives two entries, two objects give three, and text after an object is an
+    error.  Alone, the JSON reader would stop after the first object.
+    """
+    listed = F.concat(F.lit("["), _col(text), F.lit(",null]"))
+    return F.from_json(listed, T.ArrayType(schema), JSON_OPTIONS)
+
+
+def single_object(objects: Column | str) -> Column:
+    """The object when the payload was exactly one, else null."""
+    return F.when(F.size(_col(objects)) == 2, F.get(_col(objects), F.lit(0)))
+
+
 def parse_visit(text: Column | str) -> Column:
     """Parse a JSON payload into the visit struct.
 
     A field of the wrong type (a quoted or fractional duration, one beyond 32
-    bits) is null on its own; malformed text or an array gives a struct of
-    nulls; a null or empty payload gives a null struct.  A JSON number for
-    visitDate keeps its digits as text.
+    bits) is null on its own; anything but exactly one object gives a null
+    struct.  A JSON number for visitDate keeps its digits as text.
     """
-    return F.from_json(_col(text), VISIT_SCHEMA, JSON_OPTIONS)
+    return single_object(parse_objects(text))
 
 
 def event_millis(visit_date: Column | str = "visitDate") -> Column:

@@ -54,18 +54,22 @@ def main(argv: list[str] | None = None) -> None:
                         help="print visit records instead of storing them")
     parser.add_argument("--report", action="store_true",
                         help="print the current leaderboard and stats totals of --out, then exit")
+    parser.add_argument("--start-at", choices=("latest", "earliest"), default="latest",
+                        help="where a first start begins in a Kafka topic (a restart continues)")
     args = parser.parse_args(argv)
     out = args.out.rstrip("/")
     if args.report:
         spark = build_session(app_name="sitepulse-live-report")
-        live_leaderboard(spark, out).orderBy("position").show(50, truncate=False)
+        for row in live_leaderboard(spark, out).orderBy("position").toLocalIterator():
+            print(row["position"], row["country"], row["score"], sep="\t")
         live_stats_report(spark, out).show(truncate=False)
         return
     if not args.servers and not args.topic_path:
         parser.error("give --servers or --topic-path")
 
     spark = build_session(app_name="sitepulse-live")
-    source = Topic(args.visits_topic, servers=args.servers, path=args.topic_path)
+    source = Topic(args.visits_topic, servers=args.servers, path=args.topic_path,
+                   options={"startingOffsets": args.start_at} if args.servers else {})
     carts = (Topic(args.carts_topic, servers=args.servers) if args.servers
              else Topic(args.carts_topic, path=f"{out}/carts"))
     outputs = jobs.AnalyticsOutputs(

@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitepulse.functions.visits import JSON_OPTIONS, decode_payload
+from sitepulse.functions.visits import decode_payload, parse_objects, single_object
 from sitepulse.schemas import MESSAGE_ID, VISIT_SCHEMA
 
-# How long after its arrival a redelivered copy can still show up in a stream.
-REDELIVERY_HORIZON = "10 minutes"
-
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
@@ -31,35 +28,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def _read_tasks(df: DataFrame) -> int:
-    """Partitions the plan's scan yields (planning only, no job); 0 if unknown."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 0
-
-
-def spread_by_message(messages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A topic dump in few large row groups is read by few tasks, and parsing
-    would run on those few cores.  Hash-partitioning the raw messages by
-    message id spreads the parse over every core, and the later
-    deduplication reuses that partitioning instead of shuffling again.  A
-    scan that is already spread is left alone: there, parsing before the
-    shuffle moves only the parsed fields.
-    """
-    spark = messages.sparkSession
-    want = partitions or spark.sparkContext.defaultParallelism
-    if messages.isStreaming or _read_tasks(messages) < want:
-        # A stream's batches cannot be sized up front, so callers decide (they
-        # spread folder topics, which hand over whole files).  No explicit
-        # count: batch plans let AQE size the partitions, and a stream gets
-        # spark.sql.shuffle.partitions, which its state store also uses.
-        return messages.repartition(*MESSAGE_ID)
-    return messages
-
-
 def _visit_schema(fields: Sequence[str]) -> T.StructType:
     wanted = set(fields)
     return T.StructType([f for f in VISIT_SCHEMA.fields if f.name in wanted])
@@ -72,13 +40,14 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHE
     Only ``fields`` are parsed, so the JSON reader skips the rest of each
     payload (long referrers included).  The fields come out of a generator
     (``inline`` of the one parsed struct): Catalyst keeps filters on them
-    above it, so each payload is parsed once, after any spreading shuffle,
-    instead of once in a pushed-down filter and again in the projection.
+    above it, so each payload is parsed once instead of once in a pushed-down
+    filter and again in the projection.  A payload that is not exactly one
+    JSON object gives nulls.
     """
-    schema = _visit_schema(fields)
-    parsed = F.from_json(decode_payload("value"), schema, JSON_OPTIONS)
+    parsed = parse_objects(decode_payload("value"), _visit_schema(fields))
     ids = [c for c in MESSAGE_ID if c not in keep]
-    return messages.select(*ids, *keep, F.inline(F.array(parsed)))
+    once = messages.select(*ids, *keep, F.inline(F.array(F.struct(parsed.alias("_objects")))))
+    return once.select(*ids, *keep, F.inline(F.array(single_object("_objects"))))
 
 
 def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
@@ -86,8 +55,7 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
     """One parsed visit per distinct message.
 
     Copies parse identically, so deduplicating the parsed rows equals
-    deduplicating the messages.  On a spread input the deduplication reuses
-    the spreading shuffle; otherwise parsing runs before the deduplicating
+    deduplicating the messages.  Parsing runs before the deduplicating
     shuffle, which then carries the few parsed fields, not whole payloads.
     """
     parsed = parse_messages(messages, fields, keep)
@@ -96,22 +64,17 @@ def visits(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.field
 
 def visit_stream(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA.fieldNames()),
                  keep: Sequence[str] = ("partition", "offset", "timestamp"),
-                 horizon: str = REDELIVERY_HORIZON, dedup: bool = True) -> DataFrame:
+                 dedup: bool = True) -> DataFrame:
     """Streaming form of :func:`visits`.
 
     With ``dedup`` (streams replayed from stored dumps, which can repeat a
-    message) copies are removed by message id: copies share their arrival
-    timestamp, so keeping each id for ``horizon`` past its arrival bounds the
-    state.  The raw messages are then partitioned by message id before
-    parsing, which spreads whole-file batches over every core and is exactly
-    the partitioning the deduplication needs.  A Kafka stream never hands a
-    query the same offset twice, so it needs no deduplication state.
+    message) copies are removed by message id.  A stored dump ends, so its ids
+    stay in the stream's state and a message that lags behind others is never
+    taken for late.  A Kafka stream never hands a query the same offset twice
+    and needs no such state.  Parsing comes first, so payloads are not shuffled.
     """
     keep = list(dict.fromkeys([*keep, "timestamp"]))
-    if not dedup:
-        return parse_messages(messages, fields, keep).drop(
-            *[c for c in MESSAGE_ID if c not in keep])
-    parsed = parse_messages(spread_by_message(messages), fields, keep)
-    return (parsed.withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID)
-            .drop(*[c for c in MESSAGE_ID if c not in keep]))
+    parsed = parse_messages(messages, fields, keep)
+    if dedup:
+        parsed = parsed.dropDuplicates(MESSAGE_ID)
+    return parsed.drop(*[c for c in MESSAGE_ID if c not in keep])

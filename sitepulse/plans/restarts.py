@@ -12,6 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.operators.messages import distinct_messages
 from sitepulse.plans.common import CARTS_TOPIC, VISITS_TOPIC, run_dir
 from sitepulse.sources.tables import read_table
 from sitepulse.plans.streams import ABANDONED_CART_FEED_SQL
@@ -21,20 +22,19 @@ from sitepulse.streaming import jobs
 # The stop point of the two-run restarts, and the segment length of the late-data run.
 RESTART_CUT = datetime(2026, 3, 9, tzinfo=timezone.utc)
 SEGMENT = timedelta(days=1)
-TIMEOUT_S = 3600
 
 # The cart lines of two runs together equal those of one uninterrupted run.
 CART_FEED_RESTART_SQL = ABANDONED_CART_FEED_SQL
 
 
 def _publish(messages: DataFrame, topic: Topic, lo=None, hi=None) -> None:
-    """Append the messages that arrived in [lo, hi) to the folder topic as one file."""
+    """Append the messages that arrived in [lo, hi) to the folder topic."""
     part = messages
     if lo is not None:
         part = part.where(F.col("timestamp") >= F.lit(lo))
     if hi is not None:
         part = part.where(F.col("timestamp") < F.lit(hi))
-    part.coalesce(1).write.mode("append").parquet(topic.path)
+    part.write.mode("append").parquet(topic.path)
 
 
 def _two_runs(spark: SparkSession, tables_dir: str, name: str, start) -> str:
@@ -42,9 +42,9 @@ def _two_runs(spark: SparkSession, tables_dir: str, name: str, start) -> str:
     topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
     messages = read_table(spark, tables_dir, "visit_messages")
     _publish(messages, topic, hi=RESTART_CUT)
-    jobs.await_all([start(topic, work)], TIMEOUT_S)
+    jobs.await_all([start(topic, work)])
     _publish(messages, topic, lo=RESTART_CUT)
-    jobs.await_all([start(topic, work)], TIMEOUT_S)
+    jobs.await_all([start(topic, work)])
     return work
 
 
@@ -66,26 +66,24 @@ def window_state_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed the topic one day per micro-batch and count the visits dropped as late.
+    """Deliver the topic one day at a time and count the visits dropped as late.
 
-    Returns one row per micro-batch: input rows and rows the watermark dropped.
+    Each day is published, then drained, so its messages meet the watermark
+    that the days before it left.  Messages are delivered once each, so a
+    redelivered copy does not count again.  Returns one row per day: the
+    messages read and those that the watermark dropped.
     """
     work = run_dir(spark, "late-drop")
     topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
-    # Kept for the one-segment-at-a-time staging writes below.
-    messages = read_table(spark, tables_dir, "visit_messages").persist()
-    bounds = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
-    lo = bounds[0].replace(hour=0, minute=0, second=0, microsecond=0)
-    _publish(messages, topic, hi=lo)
-    while lo <= bounds[1]:
+    messages = distinct_messages(read_table(spark, tables_dir, "visit_messages"))
+    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    rows, lo = [], first and first.replace(hour=0, minute=0, second=0, microsecond=0)
+    while lo and lo <= last:
         _publish(messages, topic, lo=lo, hi=lo + SEGMENT)
+        query = jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint")
+        jobs.await_all([query])
+        steps = query.recentProgress
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in steps for op in p.get("stateOperators", []))
+        rows.append((lo, sum(p["numInputRows"] for p in steps), dropped))
         lo += SEGMENT
-    messages.unpersist()
-    query = jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint",
-                                     max_files_per_trigger=1)
-    jobs.await_all([query], TIMEOUT_S)
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        rows.append((p["batchId"], p["numInputRows"], dropped))
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long")
+    return spark.createDataFrame(rows, "arrival_day timestamp, input_rows long, dropped_rows long")

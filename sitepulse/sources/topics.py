@@ -42,20 +42,30 @@ class Topic:
 
     def _files(self, reader):
         reader = reader.schema(MESSAGE_SCHEMA).options(**self.options)
-        if self.file_name:
-            reader = reader.option("pathGlobFilter", self.file_name)
         return reader.format("parquet")
 
+    @property
+    def _location(self) -> str:
+        """What the file reader loads: the folder, or one table in it.
+
+        A pattern that matches only the table's own name works for a single
+        file and for a folder of part files, in streams too.
+        """
+        if not self.file_name:
+            return self.path
+        return f"{self.path.rstrip('/')}/{self.file_name[:-1]}[{self.file_name[-1]}]"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole topic as a table."""
         if self.is_kafka:
             return self._kafka(spark.read).option("startingOffsets", "earliest").load()
-        return self._files(spark.read).load(self.path)
+        return self._files(spark.read).load(self._location)
 
     def read_stream(self, spark: SparkSession, starting: str = "earliest",
                     max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as a stream from its first message ("earliest") or from now ("latest")."""
         if self.is_kafka:
+            starting = self.options.get("startingOffsets", starting)
             return self._kafka(spark.readStream).option("startingOffsets", starting).load()
         if starting != "earliest":
             raise ValueError("a folder topic is read from its first file; to subscribe from an "
@@ -63,16 +73,24 @@ class Topic:
         reader = self._files(spark.readStream)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self.path)
+        return reader.load(self._location)
 
     def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer that publishes a stream's ``value`` (and ``key`` if present) to the topic."""
-        cols = [c for c in ("key", "value") if c in stream.columns]
-        writer = stream.select(*cols).writeStream.option("checkpointLocation", checkpoint)
+        """A writer that publishes a stream's ``value`` (and ``key`` if present) to the topic.
+
+        A folder topic also stores the message's identity, so that it can be
+        replayed: the stream's own partition, offset and timestamp.
+        """
         if self.is_kafka:
-            return (writer.format("kafka").option("kafka.bootstrap.servers", self.servers)
+            cols = [c for c in ("key", "value") if c in stream.columns]
+            return (stream.select(*cols).writeStream.option("checkpointLocation", checkpoint)
+                    .format("kafka").option("kafka.bootstrap.servers", self.servers)
                     .option("topic", self.name))
-        return writer.format("parquet").option("path", self.path)
+        given = {"topic": F.lit(self.name), "timestampType": F.lit(0)}
+        layout = [given.get(f.name, F.col(f.name) if f.name in stream.columns
+                            else F.lit(None).cast(f.dataType)).alias(f.name) for f in MESSAGE_SCHEMA]
+        return (stream.select(*layout).writeStream.option("checkpointLocation", checkpoint)
+                .format("parquet").option("path", self.path))
 
     def publish(self, rows: DataFrame) -> None:
         """Publish a table's ``key``/``value`` rows to the topic."""

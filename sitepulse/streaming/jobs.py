@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitepulse.functions.visits import MIN_EVENT_MS, cart_log_line, event_millis, visit_log_line
+from sitepulse.functions.visits import (MIN_EVENT_MS, cart_log_line, comma_line, event_millis,
+                                        visit_log_line)
 from sitepulse.operators import leaderboard, messages, visits, windows
 from sitepulse.operators.visit_stats import assign_ids, max_id
 from sitepulse.schemas import MESSAGE_ID
@@ -52,9 +53,8 @@ def _start(writer, trigger: dict, name: str | None = None) -> StreamingQuery:
 # --- Transforms (shared by stored tables and streams) ------------------------
 
 def _without_copies(raw: DataFrame) -> DataFrame:
-    """Raw messages of a replayed dump with repeated copies removed (by arrival time)."""
-    return (raw.withWatermark("timestamp", messages.REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    """Raw messages of a replayed dump with repeated copies removed."""
+    return raw.dropDuplicates(MESSAGE_ID)
 
 
 def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = None,
@@ -67,18 +67,21 @@ def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = Non
     return messages.visit_stream(raw, fields=fields, keep=keep, dedup=not topic.is_kafka)
 
 
+def _message_lines(rows: DataFrame) -> DataFrame:
+    """Visits as comma lines that keep the identity of the message they came from."""
+    return rows.select(comma_line().alias("value"), "partition", "offset", "timestamp")
+
+
 def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
                         delay: str = WATERMARK_DELAY, dedup: bool = True) -> DataFrame:
     """Duration per event-time window and last action of raw topic messages.
 
     The watermark trails the newest event time by ``delay``.  With ``dedup``
-    (streams replayed from stored dumps) whole-file batches are spread by
-    message id and copies are removed per (window, message id), so the
+    (streams replayed from stored dumps) copies are removed per (window, message id), so the
     deduplication forgets a message and drops a late row exactly when the
     window aggregate does.
     """
-    parsed = messages.parse_messages(messages.spread_by_message(raw) if dedup else raw,
-                                     fields=("visitDate", "lastAction", "duration"),
+    parsed = messages.parse_messages(raw, fields=("visitDate", "lastAction", "duration"),
                                      keep=("partition", "offset"))
     shifted = F.timestamp_millis(event_millis("visitDate") + F.lit(EVENT_AXIS_SHIFT_MS))
     timed = parsed.withColumn("event_time", shifted).withWatermark("event_time", delay)
@@ -98,8 +101,7 @@ def clock_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
     Each row is stamped with its micro-batch's clock time.  With ``dedup``
     copies of a message within one window are counted once.
     """
-    parsed = messages.parse_messages(messages.spread_by_message(raw) if dedup else raw,
-                                     fields=("lastAction", "duration"),
+    parsed = messages.parse_messages(raw, fields=("lastAction", "duration"),
                                      keep=("partition", "offset"))
     stamped = parsed.withColumn("processed_at", F.current_timestamp())
     timed = stamped.withWatermark("processed_at", delay)
@@ -121,14 +123,14 @@ def as_summaries(totals: DataFrame) -> DataFrame:
 def start_cart_feed(spark: SparkSession, source: Topic, carts: Topic, checkpoint: str,
                     trigger: dict = DRAIN) -> StreamingQuery:
     """Publish abandoned carts as unquoted comma lines to the carts topic."""
-    lines = visits.as_lines(visits.abandoned_carts(visit_stream(spark, source)))
+    lines = _message_lines(visits.abandoned_carts(visit_stream(spark, source)))
     return _start(carts.sink(lines, checkpoint).outputMode("append"), trigger)
 
 
 def start_long_visit_feed(spark: SparkSession, source: Topic, target: Topic, checkpoint: str,
                           threshold: int, trigger: dict = DRAIN) -> StreamingQuery:
     """Publish visits longer than ``threshold`` as comma lines to their own topic."""
-    lines = visits.as_lines(visits.long_visits(visit_stream(spark, source), threshold))
+    lines = _message_lines(visits.long_visits(visit_stream(spark, source), threshold))
     return _start(target.sink(lines, checkpoint).outputMode("append"), trigger)
 
 
@@ -289,10 +291,10 @@ def start_website_analytics(spark: SparkSession, source: Topic, out: AnalyticsOu
     return queries
 
 
-def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for every query to stop; re-raise the first failure."""
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for every query to stop, however long it takes; re-raise the first failure."""
     for q in queries:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 

@@ -20,21 +20,20 @@ def _scores(spark, n=5000, seed=3):
     return spark.createDataFrame(rows, "country string, score double")
 
 
-def test_bucketed_numbering_matches_single_task(spark):
+def test_numbering_matches_a_sort(spark):
     df = _scores(spark)
     order = [("score", "desc"), ("country", "desc")]
-    single = number_rows(df, order, single_task_limit=10 ** 9)
-    bucketed = number_rows(df, order, single_task_limit=700)
-    a = {(r.country, r.position) for r in single.collect()}
-    b = {(r.country, r.position) for r in bucketed.collect()}
+    best = sorted(((r.score is not None, r.score or 0.0, r.country) for r in df.collect()), reverse=True)
+    a = {(country, place + 1) for place, (_, _, country) in enumerate(best)}
+    b = {(r.country, r.position) for r in number_rows(df, order).collect()}
     assert a == b
     assert sorted(p for _, p in b) == list(range(1, 5001))
 
 
-def test_bucketed_numbering_nulls_first_ascending(spark):
+def test_numbering_nulls_first_ascending(spark):
     df = _scores(spark, seed=9)
     order = [("score", "asc"), ("country", "asc")]
-    got = number_rows(df, order, start=101, single_task_limit=500).orderBy("position").collect()
+    got = number_rows(df, order, start=101).orderBy("position").collect()
     keys = [(r.score is not None, r.score or 0.0, r.country) for r in got]
     assert keys == sorted(keys)
     assert [r.position for r in got] == list(range(101, 5101))
@@ -102,6 +101,16 @@ def test_snapshot_store_compaction(spark, scratch):
     assert store._base_epoch(spark, store.path) == 2
 
 
+def test_snapshot_store_keeps_the_board_when_a_compaction_is_retried(spark, scratch):
+    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"], compact_every=2)
+    store.start_run(spark, f"{scratch}/cp")
+    for epoch, country in enumerate("ABC"):
+        batch = spark.createDataFrame([(country, 1.0)], "country string, score double")
+        store.write_batch(batch, epoch)
+    store.write_batch(batch, 2)
+    assert sorted(r.country for r in store.read(spark).collect()) == ["A", "B", "C"]
+
+
 def test_snapshot_store_new_run_starts_cleared(spark, scratch):
     def rows(pairs):
         return spark.createDataFrame(pairs, "country string, score double")
