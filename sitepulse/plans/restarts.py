@@ -7,6 +7,7 @@ and drives the library's streaming jobs over that folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators.messages import distinct_messages
 from sitepulse.plans.common import CARTS_TOPIC, VISITS_TOPIC, run_dir
-from sitepulse.sources.tables import read_table
+from sitepulse.operators.visit_stats import max_id
 from sitepulse.plans.streams import ABANDONED_CART_FEED_SQL
+from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
+from sitepulse.sources.tables import copy_table, read_table
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
 
 # The stop point of the two-run restarts, and the segment length of the late-data run.
 RESTART_CUT = datetime(2026, 3, 9, tzinfo=timezone.utc)
 SEGMENT = timedelta(days=1)
+# How far a replay's clock moves per day: past a window and its watermark delay.
+CLOCK_STEP = timedelta(seconds=10)
 
 # The cart lines of two runs together equal those of one uninterrupted run.
 CART_FEED_RESTART_SQL = ABANDONED_CART_FEED_SQL
@@ -65,6 +70,16 @@ def window_state_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/windows")
 
 
+def _deliver_by_day(messages: DataFrame, topic: Topic) -> Iterator[datetime]:
+    """Publish one UTC day of arrivals after another; yields each day once it is published."""
+    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    day = first and first.replace(hour=0, minute=0, second=0, microsecond=0)
+    while day and day <= last:
+        _publish(messages, topic, lo=day, hi=day + SEGMENT)
+        yield day
+        day += SEGMENT
+
+
 def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the topic one day at a time and count the visits dropped as late.
 
@@ -75,15 +90,50 @@ def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "late-drop")
     topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
-    messages = distinct_messages(read_table(spark, tables_dir, "visit_messages"))
-    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
-    rows, lo = [], first and first.replace(hour=0, minute=0, second=0, microsecond=0)
-    while lo and lo <= last:
-        _publish(messages, topic, lo=lo, hi=lo + SEGMENT)
+    rows = []
+    for day in _deliver_by_day(distinct_messages(read_table(spark, tables_dir, "visit_messages")), topic):
         query = jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint")
         jobs.await_all([query])
         steps = query.recentProgress
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in steps for op in p.get("stateOperators", []))
-        rows.append((lo, sum(p["numInputRows"] for p in steps), dropped))
-        lo += SEGMENT
+        rows.append((day, sum(p["numInputRows"] for p in steps), dropped))
     return spark.createDataFrame(rows, "arrival_day timestamp, input_rows long, dropped_rows long")
+
+
+def action_stats_stream_job_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live stats branch over the topic replayed one day per micro-batch.
+
+    The replay's clock moves on by ten seconds a day, so each day fills one
+    five-second window, which the next day closes; the last one stays open.
+    Closed windows are appended to a copy of visit_stats.  Returns the new rows.
+    """
+    work = run_dir(spark, "action-stats-days")
+    topic, table = Topic(VISITS_TOPIC, path=f"{work}/visits"), f"{work}/visit_stats"
+    stored = read_table(spark, tables_dir, "visit_stats").select(
+        "id", "interval_timestamp", "last_action", F.col("duration").cast("long"))
+    copy_table(stored, table)
+    after = max_id(stored)
+    clock = datetime.now(timezone.utc).replace(second=0, microsecond=0)
+    for _ in _deliver_by_day(read_table(spark, tables_dir, "visit_messages"), topic):
+        jobs.await_all([jobs.start_window_stats(spark, topic, table, f"{work}/checkpoint", now=clock)])
+        clock += CLOCK_STEP
+    return spark.read.parquet(table).where(F.col("id") > after)
+
+
+def action_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of the live stats branch: actions and total duration per closed window."""
+    return (action_stats_stream_job_batches(spark, tables_dir).groupBy("interval_timestamp")
+            .agg(F.count("*").alias("actions"), F.sum("duration").alias("duration")))
+
+
+# Days by arrival; the newest day's window is still open.  The window start
+# depends on the clock of the run and is left out.
+CLOSED_DAY_TOTALS_SQL = DISTINCT_PARSED_VISITS_SQL + """
+, days AS (SELECT DISTINCT "partition", "offset", date_trunc('day', "timestamp" AT TIME ZONE 'UTC') AS day
+           FROM visit_messages),
+totals AS (SELECT day, lastAction, CAST(sum(duration) AS BIGINT) AS duration
+           FROM visits JOIN days USING ("partition", "offset") GROUP BY day, lastAction)
+SELECT (SELECT coalesce(max(id), 0) FROM visit_stats)
+         + row_number() OVER (ORDER BY day, lastAction NULLS FIRST) AS id, lastAction AS last_action, duration
+FROM totals WHERE day < (SELECT max(day) FROM days)
+"""

@@ -95,15 +95,17 @@ def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
 
 
 def clock_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
-                        delay: str = WATERMARK_DELAY, dedup: bool = True) -> DataFrame:
+                        delay: str = WATERMARK_DELAY, dedup: bool = True,
+                        now: datetime | None = None) -> DataFrame:
     """Duration per processing-time window and last action, as the live job counts.
 
-    Each row is stamped with its micro-batch's clock time.  With ``dedup``
+    Each row is stamped with its micro-batch's clock time, or with ``now`` when
+    stored messages are replayed under a clock of their own.  With ``dedup``
     copies of a message within one window are counted once.
     """
     parsed = messages.parse_messages(raw, fields=("lastAction", "duration"),
                                      keep=("partition", "offset"))
-    stamped = parsed.withColumn("processed_at", F.current_timestamp())
+    stamped = parsed.withColumn("processed_at", F.current_timestamp() if now is None else F.lit(now))
     timed = stamped.withWatermark("processed_at", delay)
     windowed = windows.assign_window(timed, "processed_at", size)
     if dedup:
@@ -177,18 +179,19 @@ def start_scoreboard(spark: SparkSession, source: Topic, store: SnapshotStore, c
 
 
 def start_window_stats(spark: SparkSession, source: Topic, table: str | JdbcTable,
-                       checkpoint: str, clock: bool = True, trigger: dict = DRAIN) -> StreamingQuery:
+                       checkpoint: str, clock: bool = True, trigger: dict = DRAIN,
+                       now: datetime | None = None) -> StreamingQuery:
     """Append each closed five-second window's totals per action to visit_stats.
 
     ``table`` is a Parquet folder or a :class:`JdbcTable`.  ``clock`` stamps
-    visits with processing time, as the live job does; otherwise windows use
+    visits with processing time (or with ``now``), as the live job does; otherwise windows use
     each visit's own time.  A retried batch adds no row for a window and
     action already stored.
     """
     target = ParquetTable(table) if isinstance(table, str) else table
     raw = source.read_stream(spark)
     dedup = not source.is_kafka
-    totals = (clock_window_totals(raw, dedup=dedup) if clock
+    totals = (clock_window_totals(raw, dedup=dedup, now=now) if clock
               else event_window_totals(raw, dedup=dedup))
     writer = (as_summaries(totals).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
