@@ -24,13 +24,17 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 @dataclass
 class Topic:
-    """Where a topic lives: Kafka servers, or a folder (optionally one file name in it)."""
+    """Where a topic lives: Kafka servers, or a folder (optionally one file name in it).
+
+    With ``since``, a stream of it starts at the first message that arrived then.
+    """
 
     name: str
     servers: str | None = None
     path: str | None = None
     file_name: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    since: datetime | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -66,14 +70,20 @@ class Topic:
         """The topic as a stream from its first message ("earliest") or from now ("latest")."""
         if self.is_kafka:
             starting = self.options.get("startingOffsets", starting)
-            return self._kafka(spark.readStream).option("startingOffsets", starting).load()
+            reader = self._kafka(spark.readStream).option("startingOffsets", starting)
+            if self.since is None:
+                return reader.load()
+            # The broker finds the place, so nothing earlier is read.
+            reader = reader.option("startingTimestamp", str(_epoch_micros(self.since) // 1000))
+            return from_instant(reader.load(), self.since)
         if starting != "earliest":
             raise ValueError("a folder topic is read from its first file; to subscribe from an "
                              "instant, filter with from_instant (see start_from_latest)")
         reader = self._files(spark.readStream)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self._location)
+        messages = reader.load(self._location)
+        return messages if self.since is None else from_instant(messages, self.since)
 
     def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream's ``value`` (and ``key`` if present) to the topic.
@@ -151,9 +161,12 @@ def subscription_point(spark: SparkSession, checkpoint: str, instant: datetime |
     return since
 
 
+def _epoch_micros(instant: datetime) -> int:
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=timezone.utc)
+    return (instant - EPOCH) // timedelta(microseconds=1)
+
+
 def from_instant(messages: DataFrame, since: datetime) -> DataFrame:
     """Messages that arrived at or after ``since`` (naive times are read as UTC)."""
-    if since.tzinfo is None:
-        since = since.replace(tzinfo=timezone.utc)
-    since_us = (since - EPOCH) // timedelta(microseconds=1)
-    return messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since_us)))
+    return messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(_epoch_micros(since))))

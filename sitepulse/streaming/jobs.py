@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark import cloudpickle
@@ -28,7 +28,7 @@ from sitepulse.operators import leaderboard, messages, visits, windows
 from sitepulse.operators.visit_stats import assign_ids, max_id
 from sitepulse.schemas import MESSAGE_ID
 from sitepulse.sources.tables import JdbcTable, ParquetTable
-from sitepulse.sources.topics import Topic, from_instant, subscription_point
+from sitepulse.sources.topics import Topic, subscription_point
 from sitepulse.streaming.sinks import (SnapshotStore, line_sink, snapshot_writer,
                                        table_append_writer)
 
@@ -57,13 +57,11 @@ def _without_copies(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(MESSAGE_ID)
 
 
-def visit_stream(spark: SparkSession, topic: Topic, since: datetime | None = None,
+def visit_stream(spark: SparkSession, topic: Topic,
                  fields: Sequence[str] = ("visitDate", "country", "lastAction", "duration"),
                  keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
-    """Parsed, deduplicated visits from a topic stream (optionally from an instant on)."""
+    """Parsed, deduplicated visits from a topic stream."""
     raw = topic.read_stream(spark)
-    if since is not None:
-        raw = from_instant(raw, since)
     return messages.visit_stream(raw, fields=fields, keep=keep, dedup=not topic.is_kafka)
 
 
@@ -237,7 +235,7 @@ def start_from_latest(spark: SparkSession, source: Topic, path: str, checkpoint:
     on every restart.
     """
     start_at = subscription_point(spark, checkpoint, since)
-    raw = from_instant(source.read_stream(spark), start_at)
+    raw = replace(source, since=start_at).read_stream(spark)
     distinct = raw if source.is_kafka else _without_copies(raw)
     writer = (distinct.select("topic", "partition", "offset", "timestamp", "key", "value")
               .writeStream.format("parquet").option("path", path)
