@@ -1,11 +1,16 @@
 """Column expressions for visit messages.
 
-All of these are built-in Spark expressions, so they run inside the JVM and
-keep whole-stage code generation wherever Spark supports it.
+All but one of these are built-in Spark expressions, so they run inside the JVM
+and keep whole-stage code generation wherever Spark supports it.  The JSON
+reader does not say where an object ends, so :func:`text_after_object` is a
+Pandas UDF.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +68,42 @@ def parse_visit(text: Column | str) -> Column:
     return single_object(parse_objects(text))
 
 
+def _refuse(token: str) -> None:
+    raise ValueError(f"{token} is not JSON")
+
+
+# Numbers are only checked, never converted: their digits have no limit.
+_OBJECTS = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+_JSON_SPACE = " \t\n\r"
+
+
+def _after_object(payload: bytes | None) -> str | None:
+    if payload is None:
+        return None
+    try:
+        text = payload.decode("utf-8")
+        begin = len(text) - len(text.lstrip(_JSON_SPACE))
+        if not text.startswith("{", begin):
+            return None
+        rest = text[_OBJECTS.raw_decode(text, begin)[1]:]
+    except (ValueError, RecursionError):  # not UTF-8, not JSON, or nested too deep to read
+        return None
+    return rest if rest.strip(_JSON_SPACE) else None
+
+
+def text_after_object(value: Column | str = "value") -> Column:
+    """What follows the complete JSON object that a payload begins with, exactly as sent.
+
+    Null when only white space follows, and for payloads that begin with
+    anything else, an invalid or an unfinished object included.
+    """
+    @F.pandas_udf("string")
+    def after(payloads: pd.Series) -> pd.Series:
+        return payloads.map(_after_object).astype(object)
+
+    return after(_col(value))
+
+
 def event_millis(visit_date: Column | str = "visitDate") -> Column:
     """visitDate as epoch milliseconds when it is integer text in years 1-9999."""
     text = _col(visit_date)

@@ -9,7 +9,7 @@ row's closing stock times its unit value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.rules import outside_decimal_10_2, outside_int, rule_rows, too_long
@@ -97,6 +97,24 @@ def global_rollup(feed: DataFrame) -> DataFrame:
     return rollup(with_defaults(usable))
 
 
+def carry_over_breaks(feed: DataFrame) -> DataFrame:
+    """Days on which an item does not open with what its last reported day closed with.
+
+    Compared per warehouse and item, over movements counted once; null
+    quantities are 0, and rows without a day, warehouse or item are left out.
+    The day before may lie any time back; a first day has nothing to match.
+    """
+    series = ["warehouse_id", "item_name"]
+    movements = feed.drop("id").where(" and ".join(f"{c} is not null" for c in ["stock_date", *series])).distinct()
+    opened, received, issued = [F.sum(F.coalesce(F.col(q).cast("long"), F.lit(0))) for q in QUANTITIES]
+    days = movements.groupBy(*series, "stock_date").agg(
+        opened.alias("opening_stock"), (opened + received - issued).alias("closing_stock"))
+    before = Window.partitionBy(*series).orderBy("stock_date")
+    return (days.select(*series, "stock_date", F.lag("stock_date").over(before).alias("previous_date"),
+                        F.lag("closing_stock").over(before).alias("expected_opening"), "opening_stock")
+            .where("opening_stock != expected_opening"))
+
+
 def overflow_rules(totals: DataFrame) -> list[tuple[str, object]]:
     rules = [(c, outside_int(F.col(c))) for c in INT_TOTALS]
     rules.append(("closing_value", outside_decimal_10_2(F.col("closing_value"))))

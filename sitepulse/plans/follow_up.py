@@ -1,11 +1,11 @@
-"""Follow-up reports on the topics: producer retries and the carts topic as a table."""
+"""Follow-up reports on the topics: producer retries, carts as a table, and relayed payloads with added text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions.visits import decode_payload
+from sitepulse.functions.visits import decode_payload, text_after_object
 from sitepulse.operators.messages import distinct_messages
 from sitepulse.plans.common import run_dir
 from sitepulse.sources.tables import read_table
@@ -53,6 +53,21 @@ def cart_topic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/carts")
 
 
+def visit_payload_trailing_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relayed visits whose payload goes on after its JSON object, with the text that follows.
+
+    Such a payload must not be read as its first object alone, so the whole
+    messages are quarantined; the report is read back from there.
+    """
+    messages = read_table(spark, tables_dir, "relay_messages").where(F.octet_length("value") > 0)
+    # The generator keeps the filter above the parse, which then runs once per payload.
+    trailing = F.inline(F.array(F.struct(text_after_object("value").alias("trailing"))))
+    found = distinct_messages(messages.select("*", trailing).where(F.col("trailing").isNotNull()))
+    quarantine = f"{run_dir(spark, 'relay-quarantine')}/messages"
+    found.write.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("partition", "offset", "trailing")
+
+
 VISIT_RETRIES_SQL = """
 SELECT "partition", "offset", p AS previous_partition, o AS previous_offset
 FROM (SELECT *, lag("partition") OVER alike AS p, lag("offset") OVER alike AS o, lag("timestamp") OVER alike AS t

@@ -13,7 +13,8 @@ from sitepulse.functions.rules import outside_int, too_long
 from sitepulse.operators import leaderboard, messages, visit_stats
 from sitepulse.operators.ranking import materialize
 from sitepulse.plans.common import run_dir, visit_messages
-from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
+from sitepulse.plans.visits import (ACTION_DURATION_BY_ARRIVAL_WINDOW_SQL, DISTINCT_PARSED_VISITS_SQL,
+                                    action_duration_by_arrival_window)
 from sitepulse.sources.tables import append_rows, copy_table, read_table
 
 SINCE_ID = 5
@@ -44,6 +45,14 @@ def visit_stats_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stats(spark, tables_dir).select(*STATS_COLUMNS)
 
 
+def visit_stats_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summaries that were lost, doubled or wrong, by the visits of each arrival window."""
+    visited = action_duration_by_arrival_window(spark, tables_dir).select(
+        F.col("window_start").alias("interval_timestamp"), F.col("lastAction").alias("last_action"),
+        F.col("total").alias("duration"))
+    return visit_stats.reconcile(visited, _stats(spark, tables_dir))
+
+
 def leaderboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored scoreboard ranked from the highest score."""
     snapshot = read_table(spark, tables_dir, "score_snapshot")
@@ -138,6 +147,27 @@ GROUP BY interval_timestamp, last_action, duration
 
 VISIT_STATS_READ_SQL = "SELECT id, interval_timestamp, last_action, duration FROM visit_stats"
 
+VISIT_STATS_RECONCILE_SQL = f"""
+WITH visited AS (
+  SELECT window_start AS at, lastAction AS action, total FROM ({ACTION_DURATION_BY_ARRIVAL_WINDOW_SQL})
+), kept AS (
+  SELECT interval_timestamp AS at, last_action AS action, CAST(sum(duration) AS BIGINT) AS total
+  FROM visit_stats GROUP BY ALL
+)
+SELECT v.at AS interval_timestamp, v.action AS last_action, 'missing' AS issue, v.total AS expected,
+       CAST(NULL AS BIGINT) AS stored
+FROM visited v WHERE NOT EXISTS (
+  SELECT 1 FROM kept k WHERE k.at IS NOT DISTINCT FROM v.at AND k.action IS NOT DISTINCT FROM v.action)
+UNION ALL
+SELECT k.at, k.action, 'unexpected', NULL, k.total
+FROM kept k WHERE NOT EXISTS (
+  SELECT 1 FROM visited v WHERE k.at IS NOT DISTINCT FROM v.at AND k.action IS NOT DISTINCT FROM v.action)
+UNION ALL
+SELECT v.at, v.action, 'different', v.total, k.total
+FROM visited v JOIN kept k ON k.at = v.at AND k.action IS NOT DISTINCT FROM v.action
+WHERE v.total IS DISTINCT FROM k.total
+"""
+
 LEADERBOARD_REPORT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY score DESC, country DESC) AS INTEGER) AS position,
        country, score

@@ -27,6 +27,11 @@ def warehouse_stock_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.drop_repeated_movements(_feed(spark, tables_dir))
 
 
+def stock_carry_over_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose opening stock differs from the closing stock of the item's last reported day."""
+    return stock.carry_over_breaks(_feed(spark, tables_dir))
+
+
 def global_stock_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global totals per day and item, in exact 64-bit and decimal arithmetic."""
     return stock.global_rollup(_feed(spark, tables_dir))
@@ -158,6 +163,23 @@ FROM warehouse_stock
 GROUP BY stock_date, warehouse_id, item_name, opening_stock, receipts, issues, unit_value
 """
 
+STOCK_CARRY_OVER_AUDIT_SQL = """
+WITH days AS (
+  SELECT warehouse_id, item_name, stock_date, CAST(sum(coalesce(opening_stock, 0)) AS BIGINT) AS opening_stock,
+         CAST(sum(CAST(coalesce(opening_stock, 0) AS BIGINT) + coalesce(receipts, 0) - coalesce(issues, 0))
+              AS BIGINT) AS closing_stock
+  FROM (SELECT DISTINCT * EXCLUDE (id) FROM warehouse_stock)
+  WHERE warehouse_id IS NOT NULL AND item_name IS NOT NULL AND stock_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT now.warehouse_id, now.item_name, now.stock_date, old.stock_date AS previous_date,
+       old.closing_stock AS expected_opening, now.opening_stock
+FROM days now JOIN days old USING (warehouse_id, item_name)
+WHERE old.stock_date = (SELECT max(d.stock_date) FROM days d WHERE d.warehouse_id = now.warehouse_id
+                        AND d.item_name = now.item_name AND d.stock_date < now.stock_date)
+  AND now.opening_stock <> old.closing_stock
+"""
+
 _FITTING_GROUPS_SQL = """
 WITH feed AS (
   SELECT stock_date, item_name, coalesce(opening_stock, 0) AS o, coalesce(receipts, 0) AS r,

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["visit_messages", "cart_messages", "visit_stats", "warehouse_stock", "global_stock",
-          "score_snapshot"]
+          "score_snapshot", "relay_messages"]
 
 
 def duck(tables_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
