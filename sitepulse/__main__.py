@@ -10,14 +10,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sitepulse.plans import stats, stock, streams, visits
+from sitepulse.plans import follow_up, restarts, stats, stock, streams, visits
 from sitepulse.session import build_session
 
 
 def available() -> dict:
     """Every function ``(spark, tables_folder) -> DataFrame`` in the plans."""
     found = {}
-    for module in (visits, stats, stock, streams):
+    for module in (visits, stats, stock, streams, restarts, follow_up):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

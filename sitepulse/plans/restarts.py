@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from sitepulse.plans.common import CARTS_TOPIC, VISITS_TOPIC, run_dir
 from sitepulse.operators.visit_stats import max_id
 from sitepulse.plans.streams import ABANDONED_CART_FEED_SQL
 from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
-from sitepulse.sources.tables import copy_table, read_table
+from sitepulse.schemas import SCOREBOARD_DDL, VISIT_STATS_SCHEMA
+from sitepulse.sources.tables import ParquetTable, copy_table, read_table
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
+from sitepulse.streaming.sinks import SnapshotStore
 
 # The stop point of the two-run restarts, and the segment length of the late-data run.
 RESTART_CUT = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -80,6 +83,34 @@ def _deliver_by_day(messages: DataFrame, topic: Topic) -> Iterator[datetime]:
         day += SEGMENT
 
 
+def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live analytics job over the topic, stopped half way and resumed.
+
+    All four branches run side by side.  The clock has moved on when the second
+    half arrives, which closes the stats window of the first; the last window
+    stays open, as in any live job.  Returns the rows each branch delivered.
+    """
+    work = run_dir(spark, "analytics")
+    topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
+    out = jobs.AnalyticsOutputs(
+        log_path=f"{work}/log", carts=Topic(CARTS_TOPIC, path=f"{work}/carts"),
+        scoreboard=SnapshotStore(f"{work}/scoreboard", ["country"], ["score"], SCOREBOARD_DDL),
+        checkpoints=f"{work}/checkpoints", stats_table=f"{work}/visit_stats")
+    ParquetTable(out.stats_table).append(spark.createDataFrame([], VISIT_STATS_SCHEMA).withColumn(
+        "duration", F.col("duration").cast("long")))
+    messages = read_table(spark, tables_dir, "visit_messages")
+    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    half = first and first + (last - first) / 2
+    clock = datetime.now(timezone.utc).replace(second=0, microsecond=0)
+    for number, span in enumerate(({"hi": half}, {"lo": half}) if half else ({},)):
+        _publish(messages, topic, **span)
+        jobs.await_all(jobs.start_website_analytics(spark, topic, out, now=clock + number * CLOCK_STEP))
+    delivered = {"log": spark.read.parquet(out.log_path), "carts": spark.read.parquet(out.carts.path),
+                 "scores": out.scoreboard.read(spark), "stats": spark.read.parquet(out.stats_table)}
+    counts = [rows.agg(F.lit(name).alias("branch"), F.count("*").alias("rows")) for name, rows in delivered.items()]
+    return reduce(DataFrame.union, counts)
+
+
 def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the topic one day at a time and count the visits dropped as late.
 

@@ -73,6 +73,14 @@ def shared_dir(spark: SparkSession) -> str:
     return scratch
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI; one without a scheme lies in Spark's default file system."""
+    if "://" in path or path.startswith("file:"):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return f"{default.rstrip('/') if default != 'file:///' else 'file://'}{path}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder name under the shared folder that no earlier run used."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

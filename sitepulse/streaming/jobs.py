@@ -271,12 +271,13 @@ class AnalyticsOutputs:
 
 
 def start_website_analytics(spark: SparkSession, source: Topic, out: AnalyticsOutputs,
-                            trigger: dict = DRAIN, clock: bool = True) -> list[StreamingQuery]:
+                            trigger: dict = DRAIN, clock: bool = True,
+                            now: datetime | None = None) -> list[StreamingQuery]:
     """Start the visit log, cart feed, scoreboard and window branches side by side.
 
     Each branch is its own query with its own checkpoint.  The window branch
-    appends closed windows to ``out.stats_table`` or, given ``out.windows``,
-    keeps every window's running total there.
+    appends closed windows to ``out.stats_table`` (by the clock, or by ``now``)
+    or, given ``out.windows``, keeps every window's running total there.
     """
     cp = out.checkpoints.rstrip("/")
     queries = [
@@ -288,7 +289,7 @@ def start_website_analytics(spark: SparkSession, source: Topic, out: AnalyticsOu
         queries.append(start_window_snapshot(spark, source, out.windows, f"{cp}/windows", trigger))
     elif out.stats_table is not None:
         queries.append(start_window_stats(spark, source, out.stats_table, f"{cp}/stats",
-                                          clock=clock, trigger=trigger))
+                                          clock=clock, trigger=trigger, now=now))
     return queries
 
 

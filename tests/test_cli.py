@@ -30,4 +30,4 @@ def test_live_reports_over_a_drained_run(spark, data_root, scratch):
     assert [r.position for r in board] == list(range(1, len(board) + 1))
     assert all(a.score >= b.score for a, b in zip(board, board[1:]))
     report = live_stats_report(spark, out).first()
-    assert report.total_records >= 0 and report.latest_id >= 0
+    assert (report.total_records, report.latest_id) == (0, 0)   # the only window is still open

@@ -10,6 +10,7 @@ from messages import BASE_MS, at, message_rows, messages, visit_payload
 from sitepulse.operators.visits import keyed_visit_messages
 from sitepulse.sources.topics import Topic, publish_keyed
 from sitepulse.streaming import jobs
+from sitepulse.session import qualified
 from sitepulse.streaming.sinks import JsonLinesWriter
 
 
@@ -61,7 +62,7 @@ def test_row_writer_sees_each_visit_once(spark, scratch):
     rows = message_rows(payloads)
     topic = Topic("site.visits", path=f"{scratch}/topic")
     messages(spark, rows + rows[:5]).write.parquet(topic.path)   # five redelivered copies
-    jobs.await_all([jobs.start_foreach(spark, topic, JsonLinesWriter(f"{scratch}/rows"),
+    jobs.await_all([jobs.start_foreach(spark, topic, JsonLinesWriter(qualified(spark, f"{scratch}/rows")),
                                        f"{scratch}/cp")])
     got = spark.read.json(f"{scratch}/rows").select("offset", "duration").collect()
     assert sorted((r.offset, r.duration) for r in got) == [(i, i) for i in range(50)]
@@ -149,10 +150,14 @@ def test_analytics_branches_deliver_every_row(spark, data_root, scratch):
     import os
 
     from sitepulse.operators import leaderboard, messages as msg_ops, visits as visit_ops
-    from sitepulse.plans import streams
+    from sitepulse.plans import restarts
     folder = os.path.join(data_root, "sf0.001")
-    report = {r.branch: r.rows for r in streams.website_visit_analytics(spark, folder).collect()}
+    report = {r.branch: r.rows for r in restarts.website_visit_analytics(spark, folder).collect()}
     parsed = msg_ops.visits(spark.read.parquet(os.path.join(folder, "visit_messages.parquet")))
     assert report["log"] == parsed.count()
     assert report["carts"] == visit_ops.abandoned_carts(parsed).count()
     assert report["scores"] == leaderboard.country_scores(parsed).count()
+    table = spark.read.parquet(os.path.join(folder, "visit_messages.parquet"))
+    first, last = table.selectExpr("min(timestamp)", "max(timestamp)").first()
+    early = msg_ops.visits(table.where(table["timestamp"] < first + (last - first) / 2))
+    assert report["stats"] == early.select("lastAction").distinct().count()   # the later half's window is open
