@@ -4,7 +4,9 @@ Encoding starts from characters and works through an agenda of candidate
 merges, best first.  A keyed hash of the seed, the word, the place and the merge
 decides whether a candidate is skipped, so one seed always gives the same
 pieces and another seed gives others.  Merges never cross from a word into the
-blanks before the next one, so each task segments a distinct word once.
+blanks before the next one, so each task segments a distinct word only once per
+variant: where a word stands in its text picks one of a few variants of the
+seed, so that a word is not always split alike.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.texts import groups, runs
-from sitepulse.llm.tokens import PieceTable
+from sitepulse.llm.texts import groups, mix, runs
+from sitepulse.llm.tokens import TABLE_ENTRIES, PieceTable
+
+# Ways in which one seed may split the same word.
+VARIANTS = 4
 
 BLANK = "▁"  # stands for a space in the vocabulary
 _RAW = -2  # a character without a piece, or a blank sign that the text itself holds
@@ -96,32 +101,55 @@ class Vocabulary:
         return ids
 
 
-# One vocabulary and table of words per model and setting, kept by a Python worker.
-_TABLES: dict[tuple, tuple[Vocabulary, PieceTable]] = {}
+# Vocabularies per model, and a table of words per variant, kept by a Python worker.
+_VOCABULARIES: dict[int, Vocabulary] = {}
+_TABLES: dict[tuple, list[PieceTable]] = {}
+
+
+def _vocabulary(model: bytes) -> Vocabulary:
+    if hash(model) not in _VOCABULARIES:
+        _VOCABULARIES[hash(model)] = Vocabulary(model)
+    return _VOCABULARIES[hash(model)]
 
 
-def _table(model: bytes, seed: int, dropout: float) -> tuple[Vocabulary, PieceTable]:
-    key = (hash(model), seed, dropout)
+def _tables(model: bytes, seed: int, dropout: float) -> list[PieceTable]:
+    key, words = (hash(model), seed, dropout), _vocabulary(model)
     if key not in _TABLES:
-        words = Vocabulary(model)
-        _TABLES[key] = words, PieceTable(
-            lambda texts: [words.segment(text, seed, dropout) for text in texts], keep_ids=True)
+        many = VARIANTS if dropout else 1
+        encode = lambda variant: lambda texts: [words.segment(x, seed * VARIANTS + variant, dropout) for x in texts]
+        _TABLES[key] = [PieceTable(encode(n), keep_ids=True, entries=TABLE_ENTRIES // many) for n in range(many)]
     return _TABLES[key]
 
 
+def _pieces(tables: list[PieceTable], data: np.ndarray, start: np.ndarray, end: np.ndarray,
+            place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all spans, one after another, and their number per span."""
+    variant = (mix(place.astype(np.uint64)) % np.uint64(len(tables))).astype(np.int64)
+    lengths, found = np.zeros(len(start), np.int64), []
+    for number, table in enumerate(tables):
+        of = np.flatnonzero(variant == number)
+        slots = table.slots(data, start[of], end[of])
+        lengths[of] = table.lengths[slots]
+        found.append((of, table.ids[np.repeat(table.starts[slots], lengths[of]) + runs(lengths[of])]))
+    ids, begin = np.zeros(lengths.sum(), np.int32), np.cumsum(lengths) - lengths
+    for of, own in found:
+        ids[np.repeat(begin[of], lengths[of]) + runs(lengths[of])] = own
+    return ids, lengths
+
+
 def encode(docs: DataFrame, model: bytes, seed: int, dropout: float = 0.1,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the document's id and the piece ids of its whole text.
 
     ``model`` is a serialized merge-type SentencePiece model with byte pieces
     that puts a blank before the text and changes nothing else.  Without
-    dropout the ids are those of the library.  Null and empty texts have no
-    pieces; other columns are ignored.
+    dropout the ids are those of the library.  Equal texts get equal pieces.
+    Null and empty texts have no pieces; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = _table(shared.value, seed, dropout)
+        tables = _tables(shared.value, seed, dropout)
         for batch in batches:
             for rows, data, offsets in groups(batch):
                 filled = offsets[:-1][np.diff(offsets) > 0]
@@ -132,12 +160,12 @@ def encode(docs: DataFrame, model: bytes, seed: int, dropout: float = 0.1,
                 first[1:] &= ~blank[:-1]
                 first[offsets[:-1][np.diff(offsets) > 0]] = True
                 start = np.flatnonzero(first)
-                slots = table.slots(data, start, np.append(start[1:], len(data))) if len(start) else start
-                lengths = table.lengths[slots]
-                ids = table.ids[np.repeat(table.starts[slots], lengths) + runs(lengths)]
-                edges = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(start, offsets)]
+                bounds = np.searchsorted(start, offsets)
+                place = start - np.repeat(offsets[:-1], np.diff(bounds))
+                ids, lengths = _pieces(tables, data, start, np.append(start[1:], len(data))[:len(start)], place)
+                edges = np.concatenate([[0], np.cumsum(lengths)])[bounds]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(ids.astype(np.int32)))],
+                    [rows.column("id"), pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(ids))],
                     ["id", "pieces"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -150,7 +178,7 @@ def decode(pieces: DataFrame, model: bytes, id_col: str = "doc_id", pieces_col:
     shared = pieces.sparkSession.sparkContext.broadcast(model)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _ = _table(shared.value, 0, 0.0)
+        words = _vocabulary(shared.value)
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)

@@ -73,6 +73,17 @@ def test_pieces_decode_to_the_text(odd, dropout):
         assert {r.doc_id: r.pieces for r in other} != {r.doc_id: r.pieces for r in rows}
 
 
+def test_dropout_splits_a_repeated_word_in_several_ways(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = spark.createDataFrame([(1, "neighbourhood " * 200), (2, "neighbourhood " * 200)], "doc_id int, text string")
+    first, second = (r.pieces for r in piece_dropout.encode(docs, model, seed=3, dropout=0.3).collect())
+    names = sentencepiece.SentencePieceProcessor(model_proto=model).id_to_piece(first)
+    words = {tuple(word.split()) for word in " ".join(names).split("▁")[1:]}
+    assert 1 < len(words) <= piece_dropout.VARIANTS + 1
+    assert first == second
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert tokens.count_tokens(none, tokens.tokenizer_definition("byte_bpe_50k.json")).count() == 0
