@@ -23,7 +23,7 @@ from sitepulse.llm.texts import groups, mix, runs
 from sitepulse.llm.tokens import TABLE_ENTRIES, PieceTable
 
 # Ways in which one seed may split the same word.
-VARIANTS = 4
+VARIANTS = 3
 
 BLANK = "▁"  # stands for a space in the vocabulary
 _RAW = -2  # a character without a piece, or a blank sign that the text itself holds
@@ -59,17 +59,10 @@ class Vocabulary:
     def segment(self, word: str, seed: int, dropout: float) -> list[int]:
         """Piece ids of a word, blanks before it included."""
         symbols = [_RAW if c == BLANK else self.single.get(BLANK if c == " " else c, _RAW) for c in word]
-        size, merges = len(symbols), self.merges
+        size, find = len(symbols), self.merges.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            found = merges.get((symbols[left], symbols[right]))
-            if found:
-                agenda.append((found[0], left, found[1], symbols[left], symbols[right]))
-
-        for at in range(size - 1):
-            offer(at, at + 1)
+        offers = enumerate(map(find, zip(symbols, symbols[1:])))
+        agenda = [(found[0], at, found[1], symbols[at], symbols[at + 1]) for at, found in offers if found]
         heapq.heapify(agenda)
         bound = int(dropout * 2**32)
         key = (int.from_bytes(word.encode()[-8:], "little") * 0x9E3779B97F4A7C15 + len(word) + seed * 0xD6E8FEB86659FD93)
@@ -89,7 +82,7 @@ class Vocabulary:
                 before[after[at]] = at
             for a, b in ((before[at], at), (at, after[at])):
                 if a >= 0 and b < size:
-                    found = merges.get((symbols[a], symbols[b]))
+                    found = find((symbols[a], symbols[b]))
                     if found:
                         heapq.heappush(agenda, (found[0], a, found[1], symbols[a], symbols[b]))
         ids = []
