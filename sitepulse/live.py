@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.operators import leaderboard, visit_stats
 from sitepulse.schemas import SCOREBOARD_DDL, VISIT_STATS_SCHEMA
 from sitepulse.session import build_session
+from sitepulse.sources.tables import JdbcTable, ParquetTable
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
 from sitepulse.streaming.sinks import SnapshotStore
@@ -33,13 +33,15 @@ def live_leaderboard(spark: SparkSession, out: str) -> DataFrame:
     return leaderboard.rank_scores(scoreboard(out).read(spark), stored=True)
 
 
-def live_stats_report(spark: SparkSession, out: str) -> DataFrame:
+def stats_table(out: str, url: str | None = None) -> ParquetTable | JdbcTable:
+    """The live job's visit_stats: a table of the database at ``url``, or a folder under ``out``."""
+    return JdbcTable(url, "visit_stats") if url else ParquetTable(f"{out.rstrip('/')}/visit_stats")
+
+
+def live_stats_report(spark: SparkSession, out: str, url: str | None = None) -> DataFrame:
     """Latest id, summary rows and total duration of the live job's visit_stats."""
-    try:
-        stats = spark.read.parquet(f"{out.rstrip('/')}/visit_stats")
-    except AnalysisException:
-        stats = spark.createDataFrame([], VISIT_STATS_SCHEMA)
-    return visit_stats.report(stats)
+    stats = stats_table(out, url).read(spark)
+    return visit_stats.report(spark.createDataFrame([], VISIT_STATS_SCHEMA) if stats is None else stats)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -56,13 +58,15 @@ def main(argv: list[str] | None = None) -> None:
                         help="print the current leaderboard and stats totals of --out, then exit")
     parser.add_argument("--start-at", choices=("latest", "earliest"), default="latest",
                         help="where a first start begins in a Kafka topic (a restart continues)")
+    parser.add_argument("--stats-url", help="JDBC URL of the database that holds visit_stats "
+                                            "(default: a Parquet folder under --out)")
     args = parser.parse_args(argv)
     out = args.out.rstrip("/")
     if args.report:
         spark = build_session(app_name="sitepulse-live-report")
         for row in live_leaderboard(spark, out).orderBy("position").toLocalIterator():
             print(row["position"], row["country"], row["score"], sep="\t")
-        live_stats_report(spark, out).show(truncate=False)
+        live_stats_report(spark, out, args.stats_url).show(truncate=False)
         return
     if not args.servers and not args.topic_path:
         parser.error("give --servers or --topic-path")
@@ -77,7 +81,7 @@ def main(argv: list[str] | None = None) -> None:
         carts=carts,
         scoreboard=scoreboard(out),
         checkpoints=f"{out}/checkpoints",
-        stats_table=f"{out}/visit_stats")
+        stats_table=stats_table(out, args.stats_url))
     queries = jobs.start_website_analytics(spark, source, outputs,
                                            trigger={"processingTime": args.every})
     spark.streams.awaitAnyTermination()

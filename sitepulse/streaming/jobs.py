@@ -176,7 +176,7 @@ def start_scoreboard(spark: SparkSession, source: Topic, store: SnapshotStore, c
     return _start(writer, trigger)
 
 
-def start_window_stats(spark: SparkSession, source: Topic, table: str | JdbcTable,
+def start_window_stats(spark: SparkSession, source: Topic, table: str | ParquetTable | JdbcTable,
                        checkpoint: str, clock: bool = True, trigger: dict = DRAIN,
                        now: datetime | None = None) -> StreamingQuery:
     """Append each closed five-second window's totals per action to visit_stats.
@@ -266,7 +266,7 @@ class AnalyticsOutputs:
     carts: Topic
     scoreboard: SnapshotStore
     checkpoints: str
-    stats_table: str | None = None
+    stats_table: str | ParquetTable | JdbcTable | None = None
     windows: SnapshotStore | None = None
 
 
