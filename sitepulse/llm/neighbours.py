@@ -1,16 +1,14 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 Vectors are dealt to lists by their nearest centroid; one near a boundary also
-goes to the other lists that are almost as near.  A query walks a graph over
-the centroids to its nearest lists and keeps those within a ratio of the
-nearest distance.  Lists are split into blocks of bounded size, so a frequent
+goes to the other lists that are almost as near.  A query is compared with all
+centroids and looks into the lists within a ratio of the nearest distance.  Lists are split into blocks of bounded size, so a frequent
 vector makes more blocks and not a larger one, and every block returns its best
 matches by exact distance.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,45 +28,21 @@ COPIES, COPY_RATIO = 3, 1.03
 # more as it takes to meet this many vectors.
 SEARCH_RATIO, LEAST_CANDIDATES = 1.25, 2000
 BLOCK_ROWS = 4000
-EDGES = 24
 
 
 @dataclass
 class Lists:
-    """Centroids with a graph of near ones, and the number of vectors in each list."""
+    """Centroids and the number of vectors in each one's list."""
 
     centroids: np.ndarray
-    graph: np.ndarray
     sizes: np.ndarray
 
-    def search(self, query: np.ndarray) -> list[int]:
-        """The lists to look into, nearest first, found by walking the graph."""
-        entries = np.linspace(0, len(self.centroids) - 1, min(8, len(self.centroids))).astype(int)
-        seen = np.zeros(len(self.centroids), bool)
-        heap: list[tuple[float, int]] = []
-
-        def visit(places: np.ndarray) -> None:
-            places = np.unique(places[~seen[places]])
-            seen[places] = True
-            far = np.sqrt(((self.centroids[places] - query) ** 2).sum(1))
-            for item in zip(far.tolist(), places.tolist()):
-                heapq.heappush(heap, item)
-
-        visit(entries)
-        found: list[tuple[float, int]] = []
-        nearest, rows, late = np.inf, 0, 0
-        while heap:
-            far, place = heapq.heappop(heap)
-            visit(self.graph[place])
-            nearest = min(nearest, far)
-            if far > SEARCH_RATIO * nearest and rows >= LEAST_CANDIDATES:
-                late += 1  # the way to a near list may lead over farther ones
-                if late > EDGES:
-                    break
-                continue
-            found.append((far, place))
-            rows += self.sizes[place]
-        return [place for far, place in sorted(found)]
+    def search(self, query: np.ndarray) -> np.ndarray:
+        """The lists to look into, nearest first."""
+        far = np.sqrt(((self.centroids - query) ** 2).sum(1))
+        order = np.argsort(far, kind="stable")
+        met = np.cumsum(self.sizes[order]) - self.sizes[order]
+        return order[(far[order] <= SEARCH_RATIO * far[order[0]]) | (met < LEAST_CANDIDATES)]
 
 
 def _squares(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -128,7 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
                 .select("query_id", F.lit(1).alias("rank"), F.col("id").alias(id_col), "score"))
     rows, asked = (take(x).where(F.size("v") == lengths["size"]) for x in (vectors, queries))
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toArrow()
-    sample = _matrix(drawn["v"]).astype(np.float32)
+    # A frequent vector counts once, or several centroids would settle on it.
+    sample = np.unique(_matrix(drawn["v"]).astype(np.float32), axis=0)
     many = int(min(MOST_LISTS, max(1, lengths["count"] // LIST_ROWS), len(sample)))
     shared = spark.sparkContext.broadcast(balanced_centroids(sample, many))
 
@@ -149,8 +124,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
     sizes = np.zeros(many, np.int64)
     for row in postings.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    graph = np.argsort(_squares(shared.value, shared.value), axis=1, kind="stable")[:, :EDGES + 1]
-    lists = spark.sparkContext.broadcast(Lists(shared.value, graph, sizes))
+    lists = spark.sparkContext.broadcast(Lists(shared.value, sizes))
     blocks = np.maximum(1, -(-sizes // BLOCK_ROWS))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
             found = [lists.value.search(q) for q in _matrix(batch.column("v")).astype(np.float32)]
             row = np.repeat(np.arange(len(found)), [len(x) for x in found])
             copied = batch.take(pa.array(row))
-            places = np.array([x for one in found for x in one], np.int32)
+            places = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([copied.column("id"), copied.column("v"), pa.array(places)],
                                              ["id", "v", "list"])
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,21 @@ def test_neighbours_recall_and_order(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_in_far_apart_clusters(spark):
+    random_state = np.random.default_rng(6)
+    centres = random_state.normal(size=(16, 8)) * 1000
+    vectors = centres[np.arange(200_000) % 16] + random_state.normal(size=(200_000, 8))
+    table = spark.createDataFrame(pa.table({
+        "vec_id": np.arange(200_000), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 8).cast(pa.list_(pa.float64()))}))
+    found = neighbours.nearest(table, table.where("vec_id < 64")).toPandas()
+    hits = 0
+    for query in range(64):
+        score = ((vectors - vectors[query]) ** 2).sum(1)
+        score[query] = np.inf
+        hits += len(set(np.argsort(score)[:10]) & set(found["vec_id"][found["query_id"] == query]))
+    assert hits >= 0.9 * 640
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "pé" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b\r\nX: y", long), (4, "u", "short"), (5, "u", "short"),
