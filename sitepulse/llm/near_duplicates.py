@@ -11,7 +11,8 @@ different components after that are compared member by member, in blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,16 +24,20 @@ from sitepulse.llm.components import connected_components, stored
 from sitepulse.llm.texts import LOWER, groups, mix, span_hashes, word_spans
 
 SHINGLE = 5
-# A pair at similarity 0.85 misses all bands with a chance below one in a million.
-BANDS, BAND_BINS = 32, 6
-BINS = BANDS * BAND_BINS
+# Bins in a band, and the chance that a pair just at the limit misses all bands.
+BAND_BINS, MISS = 6, 3e-7
 # Bits of the filter that picks the texts to compare: 8 MB, however many there are.
 FILTER_BITS = 1 << 26
 # Members of a bucket that are compared with each other at once.
 BLOCK = 1000
 
 _ODD = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
-_DONORS = np.random.default_rng(11).integers(0, BINS, (8 * BINS, BINS))
+
+
+def band_count(percent: int) -> int:
+    """Bands it takes to find pairs that are ``percent`` per cent alike: the lower, the more."""
+    agree = (percent / 100) ** BAND_BINS
+    return math.ceil(math.log(MISS) / math.log1p(-agree)) if agree < 1 else 1
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -60,22 +65,24 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE) -> tup
     return shingle[fresh], np.searchsorted(owner[fresh], np.arange(len(words) + 1))
 
 
-def band_keys(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def band_keys(shingle: np.ndarray, bounds: np.ndarray, bands: int) -> np.ndarray:
     """One row of band hashes per set; rows of empty sets mean nothing."""
-    sizes = np.diff(bounds)
+    sizes, n_bins = np.diff(bounds), bands * BAND_BINS
     owner = np.repeat(np.arange(len(sizes)), sizes)
     # The bin is the hash's leading part, so each bin's smallest comes first.
-    bins = ((shingle >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    bins = ((shingle >> np.uint64(32)) * np.uint64(n_bins) >> np.uint64(32)).astype(np.int64)
     first = np.ones(len(shingle), bool)
     first[1:] = (bins[1:] != bins[:-1]) | (owner[1:] != owner[:-1])
-    signature = np.zeros((len(sizes), BINS), np.uint64)
-    filled = np.zeros((len(sizes), BINS), bool)
+    signature = np.zeros((len(sizes), n_bins), np.uint64)
+    filled = np.zeros((len(sizes), n_bins), bool)
     signature[owner[first], bins[first]] = shingle[first]
     filled[owner[first], bins[first]] = True
     row, column = np.nonzero(~filled & (sizes > 0)[:, None])
-    for donors in _DONORS:
+    random = np.random.default_rng(11)
+    for _ in range(8 * n_bins):
         if not len(row):
             break
+        donors = random.integers(0, n_bins, n_bins)
         found = filled[row, donors[column]]
         signature[row[found], column[found]] = signature[row[found], donors[column[found]]]
         row, column = row[~found], column[~found]
@@ -83,24 +90,27 @@ def band_keys(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(filled[at])
         empty = column[row == at]
         signature[at, empty] = signature[at, places[np.searchsorted(places, empty) % len(places)]]
-    parts = signature.reshape(len(sizes), BANDS, BAND_BINS)
+    parts = signature.reshape(len(sizes), bands, BAND_BINS)
     keys = (parts * _ODD[:BAND_BINS]).sum(-1, dtype=np.uint64)
-    return mix(keys + np.arange(BANDS, dtype=np.uint64) * _ODD[9])
+    return mix(keys + np.arange(bands, dtype=np.uint64) * _ODD[9])
+
 
+def _signatures(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in groups(batch):
+                shingle, bounds = shingles(data, offsets)
+                sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64)
+                        for x in (shingle, mix(shingle ^ _ODD[10]))]
+                prints = [pa.array((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64)) for x in sums]
+                keys = band_keys(shingle, bounds, bands).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), pa.array(np.diff(bounds)), *prints,
+                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32),
+                                              pa.array(keys.ravel()))],
+                    ["id", "n_shingles", "print_a", "print_b", "bands"])
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in groups(batch):
-            shingle, bounds = shingles(data, offsets)
-            sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64)
-                    for x in (shingle, mix(shingle ^ _ODD[10]))]
-            prints = [pa.array((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64)) for x in sums]
-            keys = band_keys(shingle, bounds).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(np.diff(bounds)), *prints,
-                 pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
-                                          pa.array(keys.ravel()))],
-                ["id", "n_shingles", "print_a", "print_b", "bands"])
+    return sign
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,7 +177,7 @@ def _spanning_links(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 85) -> DataFrame:
+                    percent: int = 80) -> DataFrame:
     """Per document: its number of shingles, its component, and whether it stays.
 
     Two documents are linked when their shared shingles are at least
@@ -181,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     signed = stored(rows.mapInArrow(
-        _signatures, f"id {kind}, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"),
+        _signatures(band_count(percent)), f"id {kind}, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"),
         "signatures")
 
     # Documents with equal sets form one class; only its first id is compared.

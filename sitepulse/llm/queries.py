@@ -19,6 +19,7 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_END_ID = 2
 TOXIC_SCORE, GOOD_SCORE = 0.7, 0.3
+REPORTED_PERCENT = 85
 PIECE_SEED, PIECE_DROPOUT = 1, 0.1
 
 
@@ -78,7 +79,7 @@ def varied_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and the one that stays."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), percent=REPORTED_PERCENT)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

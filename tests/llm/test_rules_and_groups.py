@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sitepulse.llm import near_duplicates, neighbours, quality_rules, web_archive
 from sitepulse.llm.components import connected_components
 
@@ -42,17 +43,18 @@ def shingle_set(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_all_pairs(spark, percent):
     rows = near_copies()
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
     sets = {i: shingle_set(text) for i, text, _ in rows if i is not None}
     component = {i: i for i in sets}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in sets:
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
-    found = near_duplicates.near_duplicates(docs).collect()
+    found = near_duplicates.near_duplicates(docs, percent=percent).collect()
     assert len(found) == len(rows)
     for row in found:
         if row.doc_id is None:
@@ -64,6 +66,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark):
+    words = invented(104, 9)
+    other = [*words[:50], "edited", *words[51:75], "edited", *words[76:]]
+    a, b = shingle_set(" ".join(words)), shingle_set(" ".join(other))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(500, 500), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
