@@ -23,7 +23,7 @@ from sitepulse.llm.tokens import PieceTable, worker_table
 
 WINDOW = 4096
 K1, B = 1.2, 0.75
-# Terms that a seed asks for, and neighbours that it gets at a time.
+# Terms that a seed asks for, and neighbours that are ranked at a time.
 QUERY_TERMS, NEIGHBOURS = 12, 16
 
 # ASCII letters (1) and marks (2) always belong to different pre-tokens.  The
@@ -82,8 +82,8 @@ class Block:
         self.posted, self.posted_weights = document[order], weight[order]
         self.of_term = np.searchsorted(term[order], np.arange(many + 1))
 
-    def neighbours(self, document: int, used: np.ndarray) -> list[int]:
-        """Unused documents by falling BM25 score for the document's weightiest terms."""
+    def neighbours(self, document: int, used: np.ndarray) -> Iterator[int]:
+        """All unused documents with any of the document's weightiest terms, by falling BM25 score."""
         a, b = self.of_document[document], self.of_document[document + 1]
         chosen = self.terms[a:b]
         if b - a > QUERY_TERMS:
@@ -93,9 +93,12 @@ class Block:
             low, high = self.of_term[term], self.of_term[term + 1]
             scores[self.posted[low:high]] += self.posted_weights[low:high]
         scores[used] = 0
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
-        best = best[np.lexsort((best, -scores[best]))]
-        return best[scores[best] > 0].tolist()
+        while scores.any():
+            best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
+            best = best[np.lexsort((best, -scores[best]))]
+            best = best[scores[best] > 0]
+            scores[best] = 0
+            yield from best.tolist()
 
 
 class Packer:
@@ -142,13 +145,10 @@ class Packer:
 
     def fill(self, block: Block, names: list) -> None:
         used, after = np.zeros(block.size, bool), 0
-        wanted: list[int] = []
+        wanted: Iterator[int] = iter(())
         while True:
-            while wanted and used[wanted[0]]:
-                wanted.pop(0)
-            if wanted:
-                at = wanted.pop(0)
-            else:
+            at = next(wanted, None)
+            if at is None:
                 while after < block.size and used[after]:
                     after += 1
                 if after == block.size:
@@ -156,7 +156,7 @@ class Packer:
                 at = after
             used[at] = True
             if self.place(names[at], block.ids[block.edges[at]:block.edges[at + 1]]):
-                wanted = block.neighbours(at, used) if self.filled else []
+                wanted = block.neighbours(at, used) if self.filled else iter(())
 
 
 def _vocabulary_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

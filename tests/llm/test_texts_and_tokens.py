@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitepulse.llm import packing, piece_dropout, tokens
+from sitepulse.llm.texts import utf8
 
 ODD_TEXTS = [
     None, "", " ", "  ", "\n", "a", "a ", " a", "a  b", "a\n\nb", "a \n b", "\t\tfoo  bar\n \n",
@@ -84,6 +86,15 @@ def test_dropout_splits_a_repeated_word_in_several_ways(spark):
     assert first == second
 
 
+def test_windows_of_short_texts_go_on_with_related_ones():
+    _, table = tokens.worker_table(tokens.tokenizer_definition("word_bpe_49k.json"), keep_ids=True)
+    topics = ["harbour", "violin", "glacier", "tractor", "lantern", "pepper", "saddle", "comet", "walnut", "ribbon"]
+    block = packing.Block(table, *utf8(pa.array(topics * 40)), 2)
+    packer = packing.Packer(30 * int(block.edges[1]), 0)
+    packer.fill(block, list(range(400)))
+    assert [row[0] % 10 for row in packer.rows if row[5] == 0] == [0] * 30
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert tokens.count_tokens(none, tokens.tokenizer_definition("byte_bpe_50k.json")).count() == 0
