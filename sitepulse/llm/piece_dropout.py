@@ -1,29 +1,32 @@
 """Varied, lossless segmentations: byte-pair merges with seeded dropout.
 
 Encoding starts from characters and works through an agenda of candidate
-merges, best first.  A keyed hash of the seed, the word, the place and the merge
-decides whether a candidate is skipped, so one seed always gives the same
-pieces and another seed gives others.  Merges never cross from a word into the
-blanks before the next one, so each task segments a distinct word only once per
-variant: where a word stands in its text picks one of a few variants of the
-seed, so that a word is not always split alike.
+merges, best first.  Each candidate is skipped with the same chance, by a hash
+of the seed, the text and the word's place in it, so every occurrence of a word
+is split anew, one seed always gives the same pieces and another seed others.
+
+Merges never cross from a word into the blanks before the next one.  A word's
+pieces depend only on which candidates are skipped, so each task keeps them per
+word and skipped candidates, and most occurrences are looked up.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.texts import groups, mix, runs
-from sitepulse.llm.tokens import TABLE_ENTRIES, PieceTable
+from sitepulse.llm.texts import groups, mix, runs, span_hashes
+from sitepulse.llm.tokens import TABLE_ENTRIES
 
-# Ways in which one seed may split the same word.
-VARIANTS = 3
+# Words of more bytes hardly ever skip the same candidates twice and are split directly.
+LONG_WORD = 40
+_ODD = np.random.default_rng(13).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
 
 BLANK = "▁"  # stands for a space in the vocabulary
 _RAW = -2  # a character without a piece, or a blank sign that the text itself holds
@@ -56,26 +59,27 @@ class Vocabulary:
         self.raw_lengths = np.array([len(x) for x in raw])
         self.raw_starts = np.cumsum(self.raw_lengths) - self.raw_lengths
 
-    def segment(self, word: str, seed: int, dropout: float) -> list[int]:
-        """Piece ids of a word, blanks before it included."""
+    def segment(self, word: str, skips: Iterator[int]) -> tuple[list[int], int]:
+        """Piece ids of a word, blanks before it included, and how many merges were candidates.
+
+        ``skips`` are the numbers of the candidates to skip, ascending.
+        """
         symbols = [_RAW if c == BLANK else self.single.get(BLANK if c == " " else c, _RAW) for c in word]
         size, find = len(symbols), self.merges.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         offers = enumerate(map(find, zip(symbols, symbols[1:])))
         agenda = [(found[0], at, found[1], symbols[at], symbols[at + 1]) for at, found in offers if found]
         heapq.heapify(agenda)
-        bound = int(dropout * 2**32)
-        key = (int.from_bytes(word.encode()[-8:], "little") * 0x9E3779B97F4A7C15 + len(word) + seed * 0xD6E8FEB86659FD93)
+        count, skip = 0, next(skips, -1)
         while agenda:
             _, at, merged, left, right = heapq.heappop(agenda)
             other = after[at]
             if symbols[at] != left or other >= size or symbols[other] != right:
                 continue
-            if bound:
-                drawn = (key ^ (at << 20 | merged)) * 0xFF51AFD7ED558CCD & (2**64 - 1)
-                drawn = (drawn ^ drawn >> 33) * 0xC4CEB9FE1A85EC53 & (2**64 - 1)
-                if drawn >> 32 < bound:
-                    continue
+            count += 1
+            if count - 1 == skip:
+                skip = next(skips, -1)
+                continue
             symbols[at], symbols[other] = merged, -1
             after[at] = after[other]
             if after[at] < size:
@@ -91,39 +95,82 @@ class Vocabulary:
                 ids.append(symbol)
             elif symbol == _RAW:
                 ids += [self.bytes[x] for x in character.encode()]
-        return ids
+        return ids, count
+
+
+class Splits:
+    """Piece ids, and the number of candidate merges, of every key met so far."""
+
+    def __init__(self, entries: int = TABLE_ENTRIES):
+        self.entries = entries
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths, self.counts, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+
+    def slots(self, keys: np.ndarray, split: Callable[[int], tuple[list[int], int]]) -> np.ndarray:
+        """The slot of each key; ``split`` gives the entry for a position in ``keys``."""
+        keys, first, slot = np.unique(keys, return_index=True, return_inverse=True)
+        fresh = ~np.isin(keys, self.keys, assume_unique=True)
+        if fresh.any() and len(self.keys) and len(self.keys) + fresh.sum() > self.entries:
+            self.clear()
+            fresh[:] = True
+        if fresh.any():
+            ids, counts = zip(*map(split, first[fresh].tolist()))
+            lengths = np.array([len(x) for x in ids], np.int32)
+            place = np.searchsorted(self.keys, keys[fresh])
+            self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+            self.lengths = np.insert(self.lengths, place, lengths)
+            self.counts = np.insert(self.counts, place, counts)
+            self.keys = np.insert(self.keys, place, keys[fresh])
+        return np.searchsorted(self.keys, keys)[slot]
 
 
-# Vocabularies per model, and a table of words per variant, kept by a Python worker.
-_VOCABULARIES: dict[int, Vocabulary] = {}
-_TABLES: dict[tuple, list[PieceTable]] = {}
+# Vocabularies per model, and their splits, kept by a Python worker.
+_VOCABULARIES: dict[int, tuple[Vocabulary, Splits]] = {}
 
 
-def _vocabulary(model: bytes) -> Vocabulary:
+def _vocabulary(model: bytes) -> tuple[Vocabulary, Splits]:
     if hash(model) not in _VOCABULARIES:
-        _VOCABULARIES[hash(model)] = Vocabulary(model)
+        _VOCABULARIES[hash(model)] = Vocabulary(model), Splits()
     return _VOCABULARIES[hash(model)]
 
 
-def _tables(model: bytes, seed: int, dropout: float) -> list[PieceTable]:
-    key, words = (hash(model), seed, dropout), _vocabulary(model)
-    if key not in _TABLES:
-        many = VARIANTS if dropout else 1
-        encode = lambda variant: lambda texts: [words.segment(x, seed * VARIANTS + variant, dropout) for x in texts]
-        _TABLES[key] = [PieceTable(encode(n), keep_ids=True, entries=TABLE_ENTRIES // many) for n in range(many)]
-    return _TABLES[key]
+def _gaps(draw: np.ndarray, number: int | np.ndarray, dropout: float) -> np.ndarray:
+    """Candidates that are kept before the next one is skipped, at a chance of ``dropout`` each."""
+    even = ((mix(draw + np.asarray(number, np.uint64) * _ODD[0]) >> np.uint64(11)) + 0.5) / 2**53
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log(even) / np.log1p(-dropout), 2**32).astype(np.int64)
 
 
-def _pieces(tables: list[PieceTable], data: np.ndarray, start: np.ndarray, end: np.ndarray,
-            place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pieces(words: Vocabulary, splits: Splits, data: np.ndarray, start: np.ndarray, end: np.ndarray,
+            draw: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all spans, one after another, and their number per span."""
-    variant = (mix(place.astype(np.uint64)) % np.uint64(len(tables))).astype(np.int64)
-    lengths, found = np.zeros(len(start), np.int64), []
-    for number, table in enumerate(tables):
-        of = np.flatnonzero(variant == number)
-        slots = table.slots(data, start[of], end[of])
-        lengths[of] = table.lengths[slots]
-        found.append((of, table.ids[np.repeat(table.starts[slots], lengths[of]) + runs(lengths[of])]))
+    raw, lengths, found = data.tobytes(), np.zeros(len(start), np.int64), []
+    text = lambda at: raw[start[at]:end[at]].decode("utf-8", "replace")
+    long = (end - start > LONG_WORD) & (dropout > 0)
+    for at in np.flatnonzero(long).tolist():
+        # A word of n characters has fewer than 3 n candidates.
+        skips = np.cumsum(_gaps(draw[at:at + 1], np.arange(3 * (end[at] - start[at])), dropout) + 1) - 1
+        ids, _ = words.segment(text(at), iter(skips.tolist()))
+        lengths[at] = len(ids)
+        found.append(([at], ids))
+    # Look up the words as if no further candidate were skipped, and go on with
+    # those that have a candidate at the place of the next skip.
+    of = np.flatnonzero(~long)
+    key, skip, skipped = span_hashes(data, start, end)[of], _gaps(draw[of], 0, dropout), []
+    while len(of):
+        slots = splits.slots(key, lambda row: words.segment(text(of[row]), iter([int(x[row]) for x in skipped])))
+        more = skip < splits.counts[slots]
+        done, slots = of[~more], slots[~more]
+        lengths[done] = splits.lengths[slots]
+        found.append((done, splits.ids[np.repeat(splits.starts[slots], lengths[done]) + runs(lengths[done])]))
+        of, skipped = of[more], [x[more] for x in (*skipped, skip)]
+        key = mix(key[more] + (skipped[-1].astype(np.uint64) + np.uint64(1)) * _ODD[1])
+        skip = skipped[-1] + 1 + _gaps(draw[of], len(skipped), dropout)
     ids, begin = np.zeros(lengths.sum(), np.int32), np.cumsum(lengths) - lengths
     for of, own in found:
         ids[np.repeat(begin[of], lengths[of]) + runs(lengths[of])] = own
@@ -142,7 +189,8 @@ def encode(docs: DataFrame, model: bytes, seed: int, dropout: float = 0.1,
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(shared.value, seed, dropout)
+        words, splits = _vocabulary(shared.value)
+        seeded = np.uint64(seed * int(_ODD[2]) % 2**64)
         for batch in batches:
             for rows, data, offsets in groups(batch):
                 filled = offsets[:-1][np.diff(offsets) > 0]
@@ -154,8 +202,11 @@ def encode(docs: DataFrame, model: bytes, seed: int, dropout: float = 0.1,
                 first[offsets[:-1][np.diff(offsets) > 0]] = True
                 start = np.flatnonzero(first)
                 bounds = np.searchsorted(start, offsets)
-                place = start - np.repeat(offsets[:-1], np.diff(bounds))
-                ids, lengths = _pieces(tables, data, start, np.append(start[1:], len(data))[:len(start)], place)
+                owner = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
+                place = (start - offsets[:-1][owner]).astype(np.uint64)
+                draw = mix(span_hashes(data, offsets[:-1], offsets[1:])[owner] + place * _ODD[3] + seeded)
+                ids, lengths = _pieces(words, splits, data, start, np.append(start[1:], len(data))[:len(start)],
+                                       draw, dropout)
                 edges = np.concatenate([[0], np.cumsum(lengths)])[bounds]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(ids))],
@@ -171,7 +222,7 @@ def decode(pieces: DataFrame, model: bytes, id_col: str = "doc_id", pieces_col:
     shared = pieces.sparkSession.sparkContext.broadcast(model)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _vocabulary(shared.value)
+        words, _ = _vocabulary(shared.value)
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)

@@ -75,15 +75,39 @@ def test_pieces_decode_to_the_text(odd, dropout):
         assert {r.doc_id: r.pieces for r in other} != {r.doc_id: r.pieces for r in rows}
 
 
-def test_dropout_splits_a_repeated_word_in_several_ways(spark):
+def test_dropout_splits_every_occurrence_anew(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    docs = spark.createDataFrame([(1, "neighbourhood " * 200), (2, "neighbourhood " * 200)], "doc_id int, text string")
-    first, second = (r.pieces for r in piece_dropout.encode(docs, model, seed=3, dropout=0.3).collect())
+    docs = spark.createDataFrame([(1, "neighbourhood " * 200), (2, "neighbourhood " * 200),
+                                  (3, "neighbourhood " * 201)], "doc_id int, text string")
+    first, second, other = (r.pieces for r in piece_dropout.encode(docs, model, seed=3, dropout=0.3).collect())
     names = sentencepiece.SentencePieceProcessor(model_proto=model).id_to_piece(first)
     words = {tuple(word.split()) for word in " ".join(names).split("▁")[1:]}
-    assert 1 < len(words) <= piece_dropout.VARIANTS + 1
+    assert len(words) > 10
     assert first == second
+    assert first != other[:len(first)]
+
+
+def test_dropout_skips_each_merge_at_its_chance(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert len(library.encode("of")) == 1  # two merges: the letters, then the blank before them
+    docs = spark.createDataFrame([(1, "of " * 20_000)], "doc_id int, text string")
+    pieces = piece_dropout.encode(docs, model, seed=3, dropout=0.1).first().pieces
+    whole = pieces.count(library.encode("of")[0])
+    assert 0.79 < whole / 20_000 < 0.91
+
+
+def test_long_words_split_as_if_looked_up(spark, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        words = piece_dropout.Vocabulary(file.read())
+    data, offsets = utf8(pa.array([" neighbourhood", " of", " interesting"] * 50))
+    draw = np.arange(150, dtype=np.uint64)
+    split = lambda: piece_dropout._pieces(words, piece_dropout.Splits(60), data, offsets[:-1], offsets[1:], draw, 0.3)
+    looked_up = split()
+    monkeypatch.setattr(piece_dropout, "LONG_WORD", 0)
+    assert all(np.array_equal(a, b) for a, b in zip(looked_up, split()))
 
 
 def test_windows_of_short_texts_go_on_with_related_ones():
