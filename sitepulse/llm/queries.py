@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import (
-    language, near_duplicates, neighbours, packing, piece_dropout, quality, quality_rules,
-    tokens, toxicity, web_archive,
+    language, lexical_search, near_duplicates, neighbours, packing, piece_dropout, quality, quality_rules,
+    source_mix, tokens, toxicity, web_archive,
 )
 from sitepulse.llm.samples import in_fold
 from sitepulse.session import new_run_dir
@@ -97,3 +97,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archive.read_archive(spark, path).select(
         F.col("page").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"),
         "record_type", F.col("refers_to").cast(number).alias("refers_to"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mixture of sources with weights 1, 2, 3 takes."""
+    mixed = source_mix.mix(read_table(spark, tables_dir, "documents"), weights=(1, 2, 3))
+    return mixed.select("doc_id", "size", "source_size", "target", source_mix.words_taken(mixed).alias("taken"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to see what it could have leaked into."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
