@@ -95,7 +95,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHA
     # Keys without the sign bit: a prefix of a key is its block.
     sized = sized.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size"), 1))
     block_of = lambda bits: F.call_function("shiftright", F.col("key"), F.lit(63) - bits)
-    rows = sized.select("source", "size", "key")
+    rows = stored(sized.select("source", "size", "key"), "mix-sizes")
     cells = stored(rows.groupBy("source", block_of(F.lit(BLOCK_BITS)).alias("cell"))
                    .agg(F.sum("size").alias("words"), F.count("*").alias("docs")), "mix-cells")
     sources = cells.groupBy("source").agg(F.sum("words").alias("words"), F.sum("docs").alias("docs")).collect()
