@@ -33,6 +33,9 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                 "allowNonNumericNumbers": "false"}
 
 
+_SEAL = "endOfPayload"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,17 +48,22 @@ def decode_payload(value: Column | str = "value") -> Column:
 def parse_objects(text: Column | str, schema: T.StructType = VISIT_SCHEMA) -> Column:
     """Parse a payload as a list of objects, for :func:`single_object` to judge.
 
-    The text is read between brackets and before a closing null: one object
-    gives two entries, two objects give three, and text after an object is an
-    error.  Alone, the JSON reader would stop after the first object.
+    The text is read between brackets and before a closing object that holds a
+    hash of the text: one object gives two entries, two objects give three, and
+    text after an object is an error.  Alone, the JSON reader would stop after
+    the first object; and a payload that closes the bracket itself lacks the hash.
     """
-    listed = F.concat(F.lit("["), _col(text), F.lit(",null]"))
-    return F.from_json(listed, T.ArrayType(schema), JSON_OPTIONS)
+    seal = F.xxhash64(_col(text))
+    listed = F.concat(F.lit("["), _col(text), F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    entry = T.StructType([*schema.fields, T.StructField(_SEAL, T.LongType())])
+    return F.struct(F.from_json(listed, T.ArrayType(entry), JSON_OPTIONS).alias("objects"), seal.alias("seal"))
 
 
-def single_object(objects: Column | str) -> Column:
+def single_object(parsed: Column | str) -> Column:
     """The object when the payload was exactly one, else null."""
-    return F.when(F.size(_col(objects)) == 2, F.get(_col(objects), F.lit(0)))
+    objects, seal = _col(parsed)["objects"], _col(parsed)["seal"]
+    whole = (F.size(objects) == 2) & (F.get(objects, F.lit(1))[_SEAL] == seal)
+    return F.when(whole, F.get(objects, F.lit(0)).dropFields(_SEAL))
 
 
 def parse_visit(text: Column | str) -> Column:

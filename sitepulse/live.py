@@ -21,11 +21,11 @@ from sitepulse.session import build_session
 from sitepulse.sources.tables import JdbcTable, ParquetTable
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
-from sitepulse.streaming.sinks import SnapshotStore
+from sitepulse.streaming.sinks import Board
 
-def scoreboard(out: str) -> SnapshotStore:
+def scoreboard(out: str) -> Board:
     """The live job's scoreboard store under ``out``."""
-    return SnapshotStore(f"{out.rstrip('/')}/scoreboard", ["country"], ["score"], SCOREBOARD_DDL)
+    return Board(f"{out.rstrip('/')}/scoreboard", SCOREBOARD_DDL)
 
 
 def live_leaderboard(spark: SparkSession, out: str) -> DataFrame:

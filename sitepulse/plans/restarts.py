@@ -1,13 +1,12 @@
 """Restart and late-data runs of the streaming jobs over a staged visits topic.
 
 These runs need the visits table delivered over time, so each stages it into
-a fresh folder topic in arrival order (one append per segment, oldest first)
-and drives the library's streaming jobs over that folder.
+a fresh folder topic in arrival order and drives the library's streaming jobs
+over that folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
@@ -22,14 +21,16 @@ from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
 from sitepulse.schemas import SCOREBOARD_DDL, VISIT_STATS_SCHEMA
 from sitepulse.sources.tables import ParquetTable, copy_table, read_table
 from sitepulse.sources.topics import Topic
-from sitepulse.streaming import jobs
-from sitepulse.streaming.sinks import SnapshotStore
+from sitepulse.streaming import jobs, late
+from sitepulse.streaming.replay import LISTEN, deliver_by_day, replayed_topic, utc_day
+from sitepulse.streaming.sinks import Board
 
-# The stop point of the two-run restarts, and the segment length of the late-data run.
+# The stop point of the two-run restarts.
 RESTART_CUT = datetime(2026, 3, 9, tzinfo=timezone.utc)
-SEGMENT = timedelta(days=1)
 # How far a replay's clock moves per day: past a window and its watermark delay.
 CLOCK_STEP = timedelta(seconds=10)
+# The replay clock's time (in epoch seconds) on the first day of 1970; days may lie before it.
+CLOCK_START = 1_800_000_000
 
 # The cart lines of two runs together equal those of one uninterrupted run.
 CART_FEED_RESTART_SQL = ABANDONED_CART_FEED_SQL
@@ -73,16 +74,6 @@ def window_state_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/windows")
 
 
-def _deliver_by_day(messages: DataFrame, topic: Topic) -> Iterator[datetime]:
-    """Publish one UTC day of arrivals after another; yields each day once it is published."""
-    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
-    day = first and first.replace(hour=0, minute=0, second=0, microsecond=0)
-    while day and day <= last:
-        _publish(messages, topic, lo=day, hi=day + SEGMENT)
-        yield day
-        day += SEGMENT
-
-
 def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live analytics job over the topic, stopped half way and resumed.
 
@@ -94,7 +85,7 @@ def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
     out = jobs.AnalyticsOutputs(
         log_path=f"{work}/log", carts=Topic(CARTS_TOPIC, path=f"{work}/carts"),
-        scoreboard=SnapshotStore(f"{work}/scoreboard", ["country"], ["score"], SCOREBOARD_DDL),
+        scoreboard=Board(f"{work}/scoreboard", SCOREBOARD_DDL),
         checkpoints=f"{work}/checkpoints", stats_table=f"{work}/visit_stats")
     ParquetTable(out.stats_table).append(spark.createDataFrame([], VISIT_STATS_SCHEMA).withColumn(
         "duration", F.col("duration").cast("long")))
@@ -114,21 +105,41 @@ def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the topic one day at a time and count the visits dropped as late.
 
-    Each day is published, then drained, so its messages meet the watermark
-    that the days before it left.  Messages are delivered once each, so a
-    redelivered copy does not count again.  Returns one row per day: the
-    messages read and those that the watermark dropped.
+    Each day's messages meet the watermark that the days before it left.
+    Messages are delivered once each, so a redelivered copy does not count
+    again.  Returns one row per UTC day that holds messages: the messages read
+    and those that the watermark dropped.
     """
     work = run_dir(spark, "late-drop")
-    topic = Topic(VISITS_TOPIC, path=f"{work}/visits")
+    topic = replayed_topic(VISITS_TOPIC, f"{work}/visits")
+    start = lambda: jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint", trigger=LISTEN)
     rows = []
-    for day in _deliver_by_day(distinct_messages(read_table(spark, tables_dir, "visit_messages")), topic):
-        query = jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint")
-        jobs.await_all([query])
-        steps = query.recentProgress
+    for day, steps in deliver_by_day(distinct_messages(read_table(spark, tables_dir, "visit_messages")), topic, start):
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in steps for op in p.get("stateOperators", []))
         rows.append((day, sum(p["numInputRows"] for p in steps), dropped))
-    return spark.createDataFrame(rows, "arrival_day timestamp, input_rows long, dropped_rows long")
+    found = spark.createDataFrame(rows, "day int, input_rows long, dropped_rows long")
+    return found.select(F.timestamp_seconds(F.col("day").cast("long") * 86_400).alias("arrival_day"),
+                        "input_rows", "dropped_rows")
+
+
+def late_visit_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose stored summary missed late visits, with the summary corrected by them.
+
+    The topic arrives one day at a time.  Each window's summary is stored when
+    the window closes, and each visit that comes later as a row of its own.
+    All summaries are then stored again with their late visits added; the ones
+    that changed are returned.
+    """
+    work = run_dir(spark, "late-recovery")
+    topic = replayed_topic(VISITS_TOPIC, f"{work}/visits")
+    start = lambda: late.start_windows_with_late_visits(
+        spark, topic, f"{work}/windows", f"{work}/checkpoint", trigger=LISTEN)
+    for _ in deliver_by_day(read_table(spark, tables_dir, "visit_messages"), topic, start):
+        pass
+    corrected = late.corrected_summaries(late.closed_windows(spark, f"{work}/windows"),
+                                         late.late_visits(spark, f"{work}/windows"))
+    copy_table(corrected, f"{work}/summaries")
+    return spark.read.parquet(f"{work}/summaries").where("late_visits > 0")
 
 
 def action_stats_stream_job_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,15 +150,17 @@ def action_stats_stream_job_batches(spark: SparkSession, tables_dir: str) -> Dat
     Closed windows are appended to a copy of visit_stats.  Returns the new rows.
     """
     work = run_dir(spark, "action-stats-days")
-    topic, table = Topic(VISITS_TOPIC, path=f"{work}/visits"), f"{work}/visit_stats"
+    topic, table = replayed_topic(VISITS_TOPIC, f"{work}/visits"), f"{work}/visit_stats"
     stored = read_table(spark, tables_dir, "visit_stats").select(
         "id", "interval_timestamp", "last_action", F.col("duration").cast("long"))
     copy_table(stored, table)
     after = max_id(stored)
-    clock = datetime.now(timezone.utc).replace(second=0, microsecond=0)
-    for _ in _deliver_by_day(read_table(spark, tables_dir, "visit_messages"), topic):
-        jobs.await_all([jobs.start_window_stats(spark, topic, table, f"{work}/checkpoint", now=clock)])
-        clock += CLOCK_STEP
+    messages = read_table(spark, tables_dir, "visit_messages")
+    # Only differences between days count, so the replay's clock may begin anywhere.
+    clock = F.timestamp_seconds(F.lit(CLOCK_START) + utc_day("timestamp") * int(CLOCK_STEP.total_seconds()))
+    start = lambda: jobs.start_window_stats(spark, topic, table, f"{work}/checkpoint", trigger=LISTEN, now=clock)
+    for _ in deliver_by_day(messages, topic, start):
+        pass
     return spark.read.parquet(table).where(F.col("id") > after)
 
 
@@ -168,3 +181,19 @@ SELECT (SELECT coalesce(max(id), 0) FROM visit_stats)
          + row_number() OVER (ORDER BY day, lastAction NULLS FIRST) AS id, lastAction AS last_action, duration
 FROM totals WHERE day < (SELECT max(day) FROM days)
 """
+
+# A day's watermark is the newest event time of all days before it, less five seconds.
+LATE_VISIT_RECOVERY_SQL = DISTINCT_PARSED_VISITS_SQL + """
+, placed AS (SELECT *, event_ms - (((event_ms % 5000) + 5000) % 5000) AS ws,
+                  date_trunc('day', "timestamp" AT TIME ZONE 'UTC') AS day
+             FROM timed WHERE event_ms IS NOT NULL),
+marks AS (SELECT day, max(max(event_ms)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000
+                 AS mark FROM placed GROUP BY day),
+judged AS (SELECT *, coalesce(ws + 5000 <= mark, false) AS late FROM placed JOIN marks USING (day)),
+totals AS (SELECT ws, lastAction, CAST(sum(duration) FILTER (NOT late) AS BIGINT) AS on_time,
+                  count(*) FILTER (late) AS late_visits, CAST(sum(duration) FILTER (late) AS BIGINT) AS late,
+                  CAST(sum(duration) AS BIGINT) AS corrected
+           FROM judged GROUP BY ws, lastAction)
+SELECT epoch_ms(ws) AS window_start, lastAction, on_time, late_visits, late, corrected
+FROM totals WHERE late_visits > 0
+"""

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +29,7 @@ from sitepulse.operators.visit_stats import assign_ids, max_id
 from sitepulse.schemas import MESSAGE_ID
 from sitepulse.sources.tables import JdbcTable, ParquetTable
 from sitepulse.sources.topics import Topic, subscription_point
-from sitepulse.streaming.sinks import (SnapshotStore, line_sink, snapshot_writer,
-                                       table_append_writer)
+from sitepulse.streaming.sinks import Board, board_sink, line_sink, table_append_writer
 
 DRAIN = {"availableNow": True}
 # A stream's watermark starts at the epoch, so rows whose window ends at or
@@ -70,40 +69,54 @@ def _message_lines(rows: DataFrame) -> DataFrame:
     return rows.select(comma_line().alias("value"), "partition", "offset", "timestamp")
 
 
+def with_event_axis(raw: DataFrame) -> DataFrame:
+    """Parsed visits with ``event_time`` on the stream's own axis, null when unusable."""
+    parsed = messages.parse_messages(raw, fields=("visitDate", "lastAction", "duration"),
+                                     keep=("partition", "offset"))
+    return parsed.withColumn("event_time", F.timestamp_millis(event_millis("visitDate") + F.lit(EVENT_AXIS_SHIFT_MS)))
+
+
+def from_event_axis(time: str) -> Column:
+    return F.timestamp_millis(F.unix_millis(time) - F.lit(EVENT_AXIS_SHIFT_MS))
+
+
+def event_axis_totals(timed: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY,
+                      dedup: bool = True) -> DataFrame:
+    """Duration per window of ``event_time`` and last action, in append mode once a window closes.
+
+    With ``dedup`` (streams replayed from stored dumps) copies are removed per
+    (window, message id), so the deduplication forgets a message and drops a
+    late row exactly when the window aggregate does.
+    """
+    windowed = windows.assign_window(timed.withWatermark("event_time", delay), "event_time", size)
+    if dedup:
+        windowed = windowed.dropDuplicates(["window", *MESSAGE_ID])
+    return windows.sum_by_window(windowed)
+
+
 def event_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
                         delay: str = WATERMARK_DELAY, dedup: bool = True) -> DataFrame:
     """Duration per event-time window and last action of raw topic messages.
 
-    The watermark trails the newest event time by ``delay``.  With ``dedup``
-    (streams replayed from stored dumps) copies are removed per (window, message id), so the
-    deduplication forgets a message and drops a late row exactly when the
-    window aggregate does.
+    The watermark trails the newest event time by ``delay``.
     """
-    parsed = messages.parse_messages(raw, fields=("visitDate", "lastAction", "duration"),
-                                     keep=("partition", "offset"))
-    shifted = F.timestamp_millis(event_millis("visitDate") + F.lit(EVENT_AXIS_SHIFT_MS))
-    timed = parsed.withColumn("event_time", shifted).withWatermark("event_time", delay)
-    windowed = windows.assign_window(timed, "event_time", size)
-    if dedup:
-        windowed = windowed.dropDuplicates(["window", *MESSAGE_ID])
-    totals = windows.sum_by_window(windowed)
-    back = {c: F.timestamp_millis(F.unix_millis(c) - F.lit(EVENT_AXIS_SHIFT_MS))
-            for c in ("window_start", "window_end")}
-    return totals.withColumns(back)
+    totals = event_axis_totals(with_event_axis(raw), size, delay, dedup)
+    return totals.withColumns({c: from_event_axis(c) for c in ("window_start", "window_end")})
 
 
 def clock_window_totals(raw: DataFrame, size: str = WINDOW_SIZE,
                         delay: str = WATERMARK_DELAY, dedup: bool = True,
-                        now: datetime | None = None) -> DataFrame:
+                        now: Column | datetime | None = None) -> DataFrame:
     """Duration per processing-time window and last action, as the live job counts.
 
     Each row is stamped with its micro-batch's clock time, or with ``now`` when
-    stored messages are replayed under a clock of their own.  With ``dedup``
+    stored messages are replayed under a clock of their own: a time, or an
+    expression over the message's ``timestamp``.  With ``dedup``
     copies of a message within one window are counted once.
     """
     parsed = messages.parse_messages(raw, fields=("lastAction", "duration"),
-                                     keep=("partition", "offset"))
-    stamped = parsed.withColumn("processed_at", F.current_timestamp() if now is None else F.lit(now))
+                                     keep=("partition", "offset", "timestamp"))
+    stamped = parsed.withColumn("processed_at", F.current_timestamp() if now is None else F.lit(now)).drop("timestamp")
     timed = stamped.withWatermark("processed_at", delay)
     windowed = windows.assign_window(timed, "processed_at", size)
     if dedup:
@@ -150,35 +163,24 @@ def start_cart_replay(spark: SparkSession, carts: Topic, path: str | None, check
                   trigger)
 
 
-def start_scoreboard(spark: SparkSession, source: Topic, store: SnapshotStore, checkpoint: str,
+def start_scoreboard(spark: SparkSession, source: Topic, board: Board, checkpoint: str,
                      base: DataFrame | None = None, trigger: dict = DRAIN) -> StreamingQuery:
-    """Keep per-country duration totals current in ``store``.
+    """Keep per-country duration totals current on ``board``.
 
     A fresh ``checkpoint`` starts a cleared board, so scores cover this run
     only; a restart on the same checkpoint continues it.  With ``base`` (a
-    saved snapshot) each stored score is the base score plus this run's
-    total.  Scores are written as absolute values, so a retried batch never
-    counts twice.
+    saved board) each score is the base score plus this run's total.  Scores
+    are absolute values, so a retried batch never counts twice.
     """
     scores = leaderboard.country_scores(visit_stream(spark, source, fields=("country", "duration")))
-    store.start_run(spark, checkpoint)
-    to_absolute = None
-    if base is not None:
-        saved = base.select("country", "score")
-        store.seed(saved)
-
-        def to_absolute(batch: DataFrame) -> DataFrame:
-            return leaderboard.add_to_snapshot(saved, batch).join(
-                batch.select("country"), "country", "left_semi")
-
-    writer = (scores.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(snapshot_writer(store, to_absolute)))
-    return _start(writer, trigger)
+    complete = (lambda rows: rows) if base is None else (
+        lambda rows: leaderboard.add_to_snapshot(base.select("country", "score"), rows))
+    return _start(board_sink(scores, board, checkpoint, complete), trigger)
 
 
 def start_window_stats(spark: SparkSession, source: Topic, table: str | ParquetTable | JdbcTable,
                        checkpoint: str, clock: bool = True, trigger: dict = DRAIN,
-                       now: datetime | None = None) -> StreamingQuery:
+                       now: Column | datetime | None = None) -> StreamingQuery:
     """Append each closed five-second window's totals per action to visit_stats.
 
     ``table`` is a Parquet folder or a :class:`JdbcTable`.  ``clock`` stamps
@@ -208,14 +210,14 @@ def start_event_windows(spark: SparkSession, source: Topic, path: str, checkpoin
     return _start(writer, trigger)
 
 
-def start_window_snapshot(spark: SparkSession, source: Topic, store: SnapshotStore,
-                          checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
-    """Keep every event-time window's running total current in ``store`` (open ones too)."""
+def start_window_totals(spark: SparkSession, source: Topic, board: Board,
+                        checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
+    """Keep every event-time window's running total on ``board``, open windows included.
+
+    No window is ever forgotten, so this is for topics that end.
+    """
     totals = event_window_totals(source.read_stream(spark), dedup=not source.is_kafka)
-    store.start_run(spark, checkpoint)
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(snapshot_writer(store)))
-    return _start(writer, trigger)
+    return _start(board_sink(totals, board, checkpoint), trigger)
 
 
 def start_stamped_visits(spark: SparkSession, source: Topic, path: str, checkpoint: str,
@@ -264,15 +266,15 @@ class AnalyticsOutputs:
 
     log_path: str | None
     carts: Topic
-    scoreboard: SnapshotStore
+    scoreboard: Board
     checkpoints: str
     stats_table: str | ParquetTable | JdbcTable | None = None
-    windows: SnapshotStore | None = None
+    windows: Board | None = None
 
 
 def start_website_analytics(spark: SparkSession, source: Topic, out: AnalyticsOutputs,
                             trigger: dict = DRAIN, clock: bool = True,
-                            now: datetime | None = None) -> list[StreamingQuery]:
+                            now: Column | datetime | None = None) -> list[StreamingQuery]:
     """Start the visit log, cart feed, scoreboard and window branches side by side.
 
     Each branch is its own query with its own checkpoint.  The window branch
@@ -286,7 +288,7 @@ def start_website_analytics(spark: SparkSession, source: Topic, out: AnalyticsOu
         start_scoreboard(spark, source, out.scoreboard, f"{cp}/scores", trigger=trigger),
     ]
     if out.windows is not None:
-        queries.append(start_window_snapshot(spark, source, out.windows, f"{cp}/windows", trigger))
+        queries.append(start_window_totals(spark, source, out.windows, f"{cp}/windows", trigger))
     elif out.stats_table is not None:
         queries.append(start_window_stats(spark, source, out.stats_table, f"{cp}/stats",
                                           clock=clock, trigger=trigger, now=now))
