@@ -140,6 +140,32 @@ def test_neighbours_recall_and_order(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_among_repeated_rows(spark):
+    vectors = np.random.default_rng(8).normal(size=(40, 4)).round(2)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 12, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 7")).orderBy("rank").collect()
+    score = np.sqrt(((vectors - vectors[7]) ** 2).sum(1))
+    score[7] = np.inf
+    assert [r.vec_id for r in found] == np.argsort(score)[:10].tolist()
+
+
+def test_every_region_of_the_graph_can_be_reached():
+    random_state = np.random.default_rng(1)
+    centres = random_state.normal(size=(20, 8)) * 1000
+    centroids = (centres[np.arange(1020) % 20] + random_state.normal(size=(1020, 8))).astype(np.float32)
+    graph = neighbours.CentroidGraph(centroids)
+    sizes = np.full(1020, 400)
+    met, waiting = {0}, [0]
+    while waiting:
+        new = set(graph.links[waiting.pop()].tolist()) - met
+        met |= new
+        waiting += new
+    joined = met | set(graph.landmarks.tolist())
+    assert len({i % 20 for i in joined}) == 20
+    right = [int(((centroids - q) ** 2).sum(1).argmin()) == graph.search(q, sizes)[0] for q in centroids + 0.1]
+    assert np.mean(right) > 0.98
+
+
 def test_neighbours_in_far_apart_clusters(spark):
     random_state = np.random.default_rng(6)
     centres = random_state.normal(size=(16, 8)) * 1000
