@@ -10,7 +10,6 @@ from sitepulse.operators.ranking import number_rows, top_rows
 from sitepulse.plans.stats import append_once
 from sitepulse.plans.stock import upsert_global_stock
 from sitepulse.sources.tables import read_latest, write_version
-from sitepulse.streaming.sinks import SnapshotStore
 
 
 def _scores(spark, n=5000, seed=3):
@@ -47,16 +46,6 @@ def test_top_rows(spark):
     assert top == [tuple(r) for r in full.select("country", "score", "position").collect()]
 
 
-def test_snapshot_store_retried_batch(spark, scratch):
-    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
-    store.start_run(spark, f"{scratch}/cp")
-    store.seed(spark.createDataFrame([("A", 1.0), ("B", 2.0)], "country string, score double"))
-    batch = spark.createDataFrame([("A", 5.0)], "country string, score double")
-    store.write_batch(batch, 0)
-    store.write_batch(batch, 0)
-    assert sorted(tuple(r) for r in store.read(spark).collect()) == [("A", 5.0), ("B", 2.0)]
-
-
 def test_append_once_is_idempotent(spark, scratch):
     table = f"{scratch}/visit_stats"
     stored = spark.createDataFrame(
@@ -87,47 +76,6 @@ def test_upsert_twice_changes_nothing(spark, data_root, scratch):
     assert len({r[0] for r in once}) == len(once)
 
 
-def test_snapshot_store_compaction(spark, scratch):
-    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"], compact_every=2)
-    store.start_run(spark, f"{scratch}/cp")
-    def rows(pairs):
-        return spark.createDataFrame(pairs, "country string, score double")
-    store.write_batch(rows([("A", 1.0), (None, 3.0)]), 0)
-    store.write_batch(rows([("B", 2.0)]), 1)
-    store.write_batch(rows([("A", 4.0)]), 2)   # compaction: full snapshot at epoch 2
-    store.write_batch(rows([("C", 5.0)]), 3)
-    got = sorted(store.read(spark).collect(), key=lambda r: (r.country is None, r.country or ""))
-    assert [tuple(r) for r in got] == [("A", 4.0), ("B", 2.0), ("C", 5.0), (None, 3.0)]
-    assert store._base_epoch(spark, store.path) == 2
-
-
-def test_snapshot_store_keeps_the_board_when_a_compaction_is_retried(spark, scratch):
-    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"], compact_every=2)
-    store.start_run(spark, f"{scratch}/cp")
-    for epoch, country in enumerate("ABC"):
-        batch = spark.createDataFrame([(country, 1.0)], "country string, score double")
-        store.write_batch(batch, epoch)
-    store.write_batch(batch, 2)
-    assert sorted(r.country for r in store.read(spark).collect()) == ["A", "B", "C"]
-
-
-def test_snapshot_store_new_run_starts_cleared(spark, scratch):
-    def rows(pairs):
-        return spark.createDataFrame(pairs, "country string, score double")
-
-    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
-    store.start_run(spark, f"{scratch}/cp1")
-    store.write_batch(rows([("A", 1.0), ("B", 2.0)]), 0)
-    again = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
-    again.start_run(spark, f"{scratch}/cp1")           # a restart continues the run
-    assert sorted(tuple(r) for r in again.read(spark).collect()) == [("A", 1.0), ("B", 2.0)]
-    fresh = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
-    fresh.start_run(spark, f"{scratch}/cp2")            # a new start clears the board
-    fresh.write_batch(rows([("C", 3.0)]), 0)
-    reader = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
-    assert [tuple(r) for r in reader.read(spark).collect()] == [("C", 3.0)]
-
-
 def test_id_range_predicates_cover_every_id_once(spark):
     from sitepulse.sources.tables import id_range_predicates
     ids = spark.createDataFrame([(i,) for i in [1, 2, 3, 50, 51, 10**12, None]], "id long")

@@ -74,7 +74,8 @@ def test_batches_do_not_change_final_results(spark, data_root, scratch):
     import time
 
     from sitepulse.operators import leaderboard, messages as msg_ops, visits as visit_ops
-    from sitepulse.streaming.sinks import SnapshotStore
+    from sitepulse.schemas import SCOREBOARD_DDL
+    from sitepulse.streaming.sinks import Board
 
     stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "visit_messages.parquet"))
     cuts = stored.selectExpr("percentile_approx(timestamp, array(0.33, 0.66))").first()[0]
@@ -89,9 +90,9 @@ def test_batches_do_not_change_final_results(spark, data_root, scratch):
         part.coalesce(1).write.mode("append").parquet(topic.path)
         time.sleep(1.1)
 
-    store = SnapshotStore(f"{scratch}/board", ["country"], ["score"])
+    store = Board(f"{scratch}/board", SCOREBOARD_DDL)
     base = spark.createDataFrame([("Nowhere", 1.0), ("Brazil", 10.0)], "country string, score double")
-    resumed = SnapshotStore(f"{scratch}/resumed", ["country"], ["score"])
+    resumed = Board(f"{scratch}/resumed", SCOREBOARD_DDL)
     carts = Topic("site.carts", path=f"{scratch}/carts")
     queries = [jobs.start_scoreboard(spark, topic, store, f"{scratch}/cp-board"),
                jobs.start_scoreboard(spark, topic, resumed, f"{scratch}/cp-resumed", base=base),
