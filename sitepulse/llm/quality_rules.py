@@ -9,7 +9,7 @@ DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,36 +65,59 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def common_words(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """(lang, word, band) of every language's most common words, over all its texts."""
+    """(lang, word, count, band) of every language's most common words, over all its texts."""
     words = F.explode(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(WORD), F.lit(0)))
     counts = (docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), words.alias("word"))
               .groupBy("lang", "word").count())
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= BANDS[-1])
     band = sum((F.col("rank") > last).cast("int") for last in BANDS)
-    return ranked.select("lang", "word", band.alias("band"))
+    return ranked.select("lang", "word", "count", band.alias("band"))
 
 
-def distance(shares: Sequence[Column], reference: Sequence[float]) -> Column:
-    """Jensen-Shannon distance (base 2, from 0 to 1) of shares from a reference of counts."""
-    total, terms = max(sum(reference), 1), []
-    for p, count in zip(shares, reference):
-        q = count / total
-        terms.append(F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0))
-        if q:
-            terms.append(F.lit(q) * F.log2(2 * q / (p + q)))
-    return F.sqrt(F.greatest(sum(terms) / 2, F.lit(0.0)))
+def distance(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (base 2, from 0 to 1) of two arrays of shares."""
+    part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+    parts = F.zip_with(shares, reference, lambda p, q: part(p, q) + part(q, p))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda total, x: total + x) / 2, F.lit(0.0)))
 
 
-def _common_word_hits(rows: DataFrame, slot: list[tuple[str, int]]) -> DataFrame:
-    """Per row: how many of its words are in each language's band of common words."""
-    common = common_words(rows).checkpoint()  # thirty words a language
-    lists = common.groupBy("word").agg(*[
-        F.max(((F.col("lang") == lang) & (F.col("band") == band)).cast("long")).alias(f"_{k}")
-        for k, (lang, band) in enumerate(slot)])
-    words = rows.select("row", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    return (words.join(F.broadcast(lists), "word").groupBy("row")
-            .agg(F.any_value("lang").alias("_lang"), *[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))]))
+def _shares(counts: list[int]) -> list[float]:
+    return [count / max(sum(counts), 1) for count in counts]
+
+
+def _references(facts: DataFrame, common: DataFrame) -> list[dict]:
+    """Each language's shares of character classes and of its bands of common words."""
+    sums = (facts.where("lang is not null").groupBy("lang")
+            .agg(*[F.sum(c).alias(c) for c in (*CHARACTERS, "n_words")]).orderBy("lang").collect())
+    bands = {(r["lang"], r["band"]): r["count"] for r in common.groupBy("lang", "band").agg(F.sum("count").alias("count")).collect()}
+    found = []
+    for row in sums:
+        inside = [bands.get((row["lang"], band), 0) for band in range(len(BANDS))]
+        found.append({"lang": row["lang"], "characters": _shares([row[c] for c in CHARACTERS]),
+                      "words": _shares([*inside, row["n_words"] - sum(inside)])})
+    return found
+
+
+def _word_distances(texts: DataFrame, facts: DataFrame, common: DataFrame, references: Column) -> DataFrame:
+    """(digest, nearest, met): the least distance of a text from the languages whose common words it uses.
+
+    ``met`` lists those languages.  Equal texts are counted together, which
+    leaves their shares as they are.
+    """
+    words = texts.select("digest", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    places = common.groupBy("word").agg(F.collect_list(F.struct("lang", "band")).alias("places"))
+    hits = (words.join(F.broadcast(places), "word").groupBy("digest", "places").count()
+            .select("digest", F.inline("places"), "count").groupBy("digest", "lang")
+            .agg(*[F.sum(F.when(F.col("band") == band, F.col("count")).otherwise(0)).alias(f"band_{band}")
+                   for band in range(len(BANDS))]))
+    sizes = facts.groupBy("digest").agg(F.sum("n_words").alias("all_words"))
+    inside = [F.col(f"band_{band}") / F.col("all_words") for band in range(len(BANDS))]
+    known = facts.sparkSession.range(1).select(F.inline(references)).select("lang", F.col("words").alias("usual"))
+    shares = F.array(*inside, F.greatest(1 - sum(inside), F.lit(0.0)))
+    return (hits.join(sizes, "digest").join(F.broadcast(known), "lang")
+            .groupBy("digest").agg(F.min(distance(shares, F.col("usual"))).alias("nearest"),
+                                   F.collect_list("lang").alias("met")))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,48 +129,31 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for those, and for texts far from all references.  A null text counts as
     empty and fails.  A text below the minimum length passes those
     tests, as does every text when no row names its language.  Repeated rows
-    are judged row by row; other columns are ignored.
+    are judged row by row; other columns are ignored.  The plan has the same
+    size for any number of languages.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), text.alias("text"),
+                       F.md5(text).alias("digest"))
     facts = text_statistics(rows).drop("text").checkpoint()
-    classes = {r["lang"]: [float(r[c] or 0) for c in CHARACTERS] for r in
-               facts.where("lang is not null").groupBy("lang").agg(*[F.sum(c).alias(c) for c in CHARACTERS]).collect()}
-    languages = sorted(classes)
-    slot = [(lang, band) for lang in languages for band in range(len(BANDS))]
-    hits = _common_word_hits(rows, slot) if slot else None
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    common = common_words(rows).checkpoint()  # thirty words a language
+    kind = "array<struct<lang: string, characters: array<double>, words: array<double>>>"
+    found = _references(facts, common)
+    references = F.from_json(F.lit(json.dumps(found)), kind)
     size = F.greatest(sum(F.col(c) for c in CHARACTERS), F.lit(1))
-    facts = _once(facts, *[(F.col(c) / size).alias(f"{c}_share") for c in CHARACTERS])
-    by_characters, by_words = [F.lit(0.0)], [F.lit(0.0)]
-    if hits is not None:
-        hits = hits.checkpoint()
-        sums = {r["_lang"]: r for r in hits.where("_lang is not null").groupBy("_lang")
-                .agg(*[F.sum(f"_{k}").alias(f"_{k}") for k in range(len(slot))]).collect()}
-        sizes = {r["lang"]: r["n"] for r in facts.groupBy("lang").agg(F.sum("n_words").alias("n")).collect()}
-        facts = facts.join(hits.drop("_lang"), "row", "left")
-        words = F.greatest("n_words", F.lit(1))
-        by_characters, by_words = [], []
-        for number, lang in enumerate(languages):
-            places = [k for k, (of, _) in enumerate(slot) if of == lang]
-            inside = [F.coalesce(F.col(f"_{k}") / words, F.lit(0.0)) for k in places]
-            facts = _once(facts, *[x.alias(f"_in_{k}") for k, x in zip(places, inside)])
-            inside = [F.col(f"_in_{k}") for k in places]
-            reference = [float(sums[lang][f"_{k}"] or 0) if lang in sums else 0.0 for k in places]
-            facts = _once(facts, distance([F.col(f"{c}_share") for c in CHARACTERS], classes[lang])
-                          .alias(f"_characters_{number}"),
-                          distance([*inside, F.greatest(1 - sum(inside), F.lit(0.0))],
-                                   [*reference, max(float(sizes[lang] or 0) - sum(reference), 0.0)])
-                          .alias(f"_words_{number}"))
-            by_characters.append(F.col(f"_characters_{number}"))
-            by_words.append(F.col(f"_words_{number}"))
-    least = lambda columns: F.least(*columns) if len(columns) > 1 else columns[0]
+    facts = _once(facts.join(_word_distances(rows, facts, common, references), "digest", "left"),
+                  F.array(*[F.col(c) / size for c in CHARACTERS]).alias("shares"))
+    none = F.array(*[F.lit(0.0)] * len(BANDS), F.lit(1.0))
+    # Languages in order of their distance from a text without any of their common words.
+    apart = F.array_sort(F.transform(references, lambda x: F.struct(distance(none, x["words"]).alias("far"), x["lang"].alias("lang"))))
+    unmet = F.get(F.filter(apart, lambda x: ~F.coalesce(F.array_contains("met", x["lang"]), F.lit(False))), F.lit(0))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    by_characters = F.array_min(F.transform(references, lambda x: distance(F.col("shares"), x["characters"])))
     return (facts.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), least(by_characters).alias("character_distance"),
-        least(by_words).alias("word_distance"))
+        failed.alias("base_failed"), F.coalesce(by_characters, F.lit(0.0)).alias("character_distance"),
+        F.coalesce(F.least("nearest", unmet["far"]), F.lit(0.0)).alias("word_distance"))
         .withColumn("kept", ~F.col("base_failed")
                     & ((F.col("n_words") < LEAST_WORDS)
                        | ((F.col("character_distance") <= FARTHEST_CHARACTERS)

@@ -115,6 +115,47 @@ def test_quality_rules(spark):
     assert all(row.kept != row.base_failed for row in unnamed)
 
 
+def divergence(p: list[float], q: list[float]) -> float:
+    half = lambda p, q: sum(x * np.log2(2 * x / (x + y)) for x, y in zip(p, q) if x)
+    return max((half(p, q) + half(q, p)) / 2, 0) ** 0.5
+
+
+def test_distances_from_many_languages(spark):
+    """Two hundred made-up languages, most with words of their own."""
+    rows = []
+    for lang in range(200):
+        words = invented(20, lang) + invented(15, 7)
+        draw = random.Random(lang)
+        rows.append((lang, " ".join(draw.choices(words, range(1, 36), k=60)) + "!" * (lang % 5), f"l{lang}"))
+    rows += [(200, rows[0][1], "l0"), (201, "NONE of these " * 30, "l0")]
+    found = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    counts, characters = {}, {}
+    letters = lambda text: [len(re.findall(x, text)) for x in (r"\s", "[#*$%&|<>]", r"[A-Z]", "[0-9]", "[!?.,;:'\"()-]")]
+    classes = lambda text: [*letters(text), len(text) - sum(letters(text))]
+    for _, text, lang in rows:
+        counts.setdefault(lang, Counter()).update(text.split())
+        characters[lang] = np.add(characters.get(lang, 0), classes(text))
+    ranked = {lang: sorted(c, key=lambda w: (-c[w], w))[:30] for lang, c in counts.items()}
+    bands = lambda words, lang: np.array([*(sum(words[w] for w in ranked[lang][a:b]) for a, b in ((0, 3), (3, 10), (10, 30))),
+                                          sum(n for w, n in words.items() if w not in ranked[lang])]) / words.total()
+    for doc_id in (0, 5, 77, 200, 201):
+        text = rows[doc_id][1]
+        by_words = min(divergence(bands(Counter(text.split()), lang), bands(counts[lang], lang)) for lang in counts)
+        by_characters = min(divergence(np.array(classes(text)) / len(text), c / c.sum()) for c in characters.values())
+        assert found[doc_id].word_distance == pytest.approx(by_words, abs=1e-9)
+        assert found[doc_id].character_distance == pytest.approx(by_characters, abs=1e-9)
+
+
+def test_corpus_judges_rows_one_by_one(spark):
+    """Equal rows, some sharing an id and some without one; and a bad text under a good one's id."""
+    text, bad = " ".join(invented(60, 2)), "a b c d e " * 20
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, text), (2, " ".join(invented(60, 3))), (2, bad)],
+                                 "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").where(F.col("text") == text).count() == 1
+    kept = corpus_pipeline.apply_quality_rules(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.count() == 5 and kept.where(F.col("text") == bad).count() == 0
+
+
 def test_neighbours_recall_and_order(spark):
     random_state = np.random.default_rng(4)
     vectors = np.round(random_state.normal(size=(3000, 16)), 2)
