@@ -7,14 +7,14 @@ is split anew, one seed always gives the same pieces and another seed others.
 
 Merges never cross from a word into the blanks before the next one.  A word's
 pieces depend only on which candidates are skipped, so each task keeps them per
-word and skipped candidates, and most occurrences are looked up.
+word and skipped candidates, and most occurrences are looked up.  The others are
+merged together as arrays, one merge per word and step.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,12 @@ from sitepulse.llm.tokens import TABLE_ENTRIES
 
 # Words of more bytes hardly ever skip the same candidates twice and are split directly.
 LONG_WORD = 40
+# Words up to each width are merged together, so many at a time.
+WIDTHS, TOGETHER = (6, 9, 14, 22, LONG_WORD), 20_000
 _ODD = np.random.default_rng(13).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
 
 BLANK = "▁"  # stands for a space in the vocabulary
+_NO_MERGE = 2**31 - 1  # above the rank of every merge
 _RAW = -2  # a character without a piece, or a blank sign that the text itself holds
 
 
@@ -46,13 +49,19 @@ class Vocabulary:
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.single = {p: i for p, i in plain.items() if len(p) == 1}
         best = sorted((i for p, i in plain.items() if len(p) > 1), key=lambda i: (-model.get_score(i), i))
-        self.merges = {}
+        self.merges, self.piece_of_rank = {}, np.array(best, np.int32)
         for rank, piece in enumerate(best):
             text = pieces[piece]
             for cut in range(1, len(text)):
                 left, right = plain.get(text[:cut]), plain.get(text[cut:])
                 if left is not None and right is not None:
                     self.merges[left, right] = rank, piece
+        pairs = sorted((left * size + right, rank) for (left, right), (rank, _) in self.merges.items())
+        self.size, (self.pair_keys, self.pair_ranks) = size, np.array([*pairs, (size * size, _NO_MERGE)]).T.copy()
+        self.symbol_of = np.full(0x110000, _RAW, np.int32)
+        for character, piece in self.single.items():
+            self.symbol_of[ord(character)] = piece
+        self.symbol_of[ord(" ")], self.symbol_of[ord(BLANK)] = self.symbol_of[ord(BLANK)], _RAW
         raw = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(BLANK, " ").encode() if p in plain else b""
                for i, p in enumerate(pieces)]
         self.raw = np.frombuffer(b"".join(raw), np.uint8)
@@ -98,6 +107,51 @@ class Vocabulary:
         return ids, count
 
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; symbols below zero are no pieces."""
+        pair = left.astype(np.int64) * self.size + right
+        at = np.searchsorted(self.pair_keys, pair)
+        at[(left < 0) | (right < 0)] = len(self.pair_keys) - 1
+        return np.where(self.pair_keys[at] == pair, self.pair_ranks[at], _NO_MERGE)
+
+    def segment_together(self, symbols: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many words at once, each by its best candidate per step.
+
+        ``symbols`` has a row per word, filled up with -1, and ``skips`` the
+        numbers of the candidates that the word skips.  Returns the symbols
+        left, again filled up with -1, and the number of candidates per word.
+        """
+        done, counts = np.full_like(symbols, -1), np.zeros(len(symbols), np.int64)
+        ranks = np.full(symbols.shape, _NO_MERGE, np.int64)
+        ranks[:, :-1] = self._ranks(symbols[:, :-1], symbols[:, 1:])
+        word, column = np.arange(len(symbols)), np.arange(symbols.shape[1])
+        while len(word):
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(word)), at]
+            going = best < _NO_MERGE
+            if not going.all():
+                done[word[~going]] = symbols[~going]
+                word, symbols, ranks, at, best = (x[going] for x in (word, symbols, ranks, at, best))
+            skipped = (skips[word] == counts[word][:, None]).any(1)
+            counts[word] += 1
+            ranks[np.flatnonzero(skipped), at[skipped]] = _NO_MERGE
+            row = np.flatnonzero(~skipped)
+            at = at[row]
+            # The merged pair becomes one symbol; what follows moves up.
+            moved = np.minimum(column + (column > at[:, None]), len(column) - 1)
+            new = np.take_along_axis(symbols[row], moved, 1)
+            new[:, -1] = -1
+            new[np.arange(len(row)), at] = self.piece_of_rank[best[row]]
+            rest = np.take_along_axis(ranks[row], np.minimum(column + (column >= at[:, None]), len(column) - 1), 1)
+            rest[:, -1] = _NO_MERGE
+            each = np.arange(len(row))
+            inner = np.flatnonzero(at > 0)
+            rest[inner, at[inner] - 1] = self._ranks(new[inner, at[inner] - 1], new[inner, at[inner]])
+            rest[each, at] = self._ranks(new[each, at], new[each, np.minimum(at + 1, len(column) - 1)])
+            symbols[row], ranks[row] = new, rest
+        return done, counts
+
+
 class Splits:
     """Piece ids, and the number of candidate merges, of every key met so far."""
 
@@ -110,19 +164,19 @@ class Splits:
         self.starts = np.zeros(0, np.int64)
         self.lengths, self.counts, self.ids = (np.zeros(0, np.int32) for _ in range(3))
 
-    def slots(self, keys: np.ndarray, split: Callable[[int], tuple[list[int], int]]) -> np.ndarray:
-        """The slot of each key; ``split`` gives the entry for a position in ``keys``."""
+    def slots(self, keys: np.ndarray,
+              split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The slot of each key; ``split`` gives ids, their numbers and the counts for positions in ``keys``."""
         keys, first, slot = np.unique(keys, return_index=True, return_inverse=True)
         fresh = ~np.isin(keys, self.keys, assume_unique=True)
         if fresh.any() and len(self.keys) and len(self.keys) + fresh.sum() > self.entries:
             self.clear()
             fresh[:] = True
         if fresh.any():
-            ids, counts = zip(*map(split, first[fresh].tolist()))
-            lengths = np.array([len(x) for x in ids], np.int32)
+            ids, lengths, counts = split(first[fresh])
             place = np.searchsorted(self.keys, keys[fresh])
             self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths)
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+            self.ids = np.concatenate([self.ids, ids])
             self.lengths = np.insert(self.lengths, place, lengths)
             self.counts = np.insert(self.counts, place, counts)
             self.keys = np.insert(self.keys, place, keys[fresh])
@@ -146,6 +200,43 @@ def _gaps(draw: np.ndarray, number: int | np.ndarray, dropout: float) -> np.ndar
         return np.minimum(np.log(even) / np.log1p(-dropout), 2**32).astype(np.int64)
 
 
+def _split_all(words: Vocabulary, data: np.ndarray, start: np.ndarray, end: np.ndarray,
+               skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of all spans, their number and the number of candidates per span."""
+    size = end - start
+    letters = data[np.repeat(start, size) + runs(size)]
+    points = np.frombuffer(letters.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    begins = (letters & 0xC0) != 0x80
+    length = np.add.reduceat(begins, np.cumsum(size) - size, dtype=np.int64)
+    place = np.cumsum(length) - length
+    symbols = words.symbol_of[points]
+    raw = np.logical_or.reduceat(symbols == _RAW, place)
+    counts, kept, found = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64), []
+    # Characters without a piece stand as bytes; their words are split one by one, as are very long ones.
+    alone, single = raw | (length > WIDTHS[-1]), []
+    for at in np.flatnonzero(alone).tolist():
+        text = data[start[at]:end[at]].tobytes().decode("utf-8", "replace")
+        ids, counts[at] = words.segment(text, iter(skips[at].tolist()))
+        kept[at] = len(ids)
+        single += ids
+    found.append((np.flatnonzero(alone), np.array(single, np.int32)))
+    low = 0
+    for width in WIDTHS:
+        some = np.flatnonzero(~alone & (length > low) & (length <= width))
+        low = width
+        for part in np.array_split(some, len(some) // TOGETHER + 1):
+            table = np.full((len(part), width), -1, np.int32)
+            table[np.repeat(np.arange(len(part)), length[part]), runs(length[part])] = (
+                symbols[np.repeat(place[part], length[part]) + runs(length[part])])
+            table, counts[part] = words.segment_together(table, skips[part])
+            kept[part] = (table >= 0).sum(1)
+            found.append((part, table[table >= 0]))
+    ids, begin = np.zeros(kept.sum(), np.int32), np.cumsum(kept) - kept
+    for of, own in found:
+        ids[np.repeat(begin[of], kept[of]) + runs(kept[of])] = own
+    return ids, kept, counts
+
+
 def _pieces(words: Vocabulary, splits: Splits, data: np.ndarray, start: np.ndarray, end: np.ndarray,
             draw: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all spans, one after another, and their number per span."""
@@ -163,7 +254,9 @@ def _pieces(words: Vocabulary, splits: Splits, data: np.ndarray, start: np.ndarr
     of = np.flatnonzero(~long)
     key, skip, skipped = span_hashes(data, start, end)[of], _gaps(draw[of], 0, dropout), []
     while len(of):
-        slots = splits.slots(key, lambda row: words.segment(text(of[row]), iter([int(x[row]) for x in skipped])))
+        slots = splits.slots(key, lambda rows: _split_all(
+            words, data, start[of[rows]], end[of[rows]],
+            np.array([x[rows] for x in skipped], np.int64).reshape(len(skipped), len(rows)).T))
         more = skip < splits.counts[slots]
         done, slots = of[~more], slots[~more]
         lengths[done] = splits.lengths[slots]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,36 @@ def test_dropout_splits_every_occurrence_anew(spark):
     assert first != other[:len(first)]
 
 
+def merged_plainly(words: piece_dropout.Vocabulary, word: str, skips: set) -> tuple[list, int]:
+    """Take the best merge that was not skipped before, again and again."""
+    parts, passed, count = [(i, words.single["▁" if c == " " else c]) for i, c in enumerate(word)], set(), 0
+    while True:
+        offers = [(words.merges[a[1], b[1]], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                  if (a[1], b[1]) in words.merges and (a, b) not in passed]
+        if not offers:
+            return [piece for _, piece in parts], count
+        (_, merged), i, a, b = min(offers, key=lambda x: (x[0][0], x[1]))
+        if count in skips:
+            passed.add((a, b))
+        else:
+            parts[i:i + 2] = [(a[0], merged)]
+        count += 1
+
+
+def test_words_merged_together_equal_plain_merging():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        words = piece_dropout.Vocabulary(file.read())
+    draw = random.Random(5)
+    known = [p.replace("▁", " ") for p in list(words.single)[:60]] + ["th", "ing", " re", "tion", "e", "a", "n", "t"]
+    texts = [" " + "".join(draw.choices(known, k=draw.randint(1, 12))).replace(" ", "") for _ in range(600)] + [" x\x00y", "  "]
+    skips = np.array([sorted(draw.sample(range(8), 2)) for _ in texts])
+    data, offsets = utf8(pa.array(texts))
+    ids, lengths, counts = piece_dropout._split_all(words, data, offsets[:-1], offsets[1:], skips)
+    ends = np.cumsum(lengths)
+    for i, text in enumerate(texts[:600]):
+        assert (ids[ends[i] - lengths[i]:ends[i]].tolist(), counts[i]) == merged_plainly(words, text, set(skips[i].tolist()))
+
+
 def test_dropout_skips_each_merge_at_its_chance(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
