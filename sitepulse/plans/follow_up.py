@@ -19,15 +19,20 @@ def visit_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits that the producer sent again within 30 seconds, with the message they repeat.
 
     Every total over the topic counts such a visit twice.  Messages are
-    compared by a digest of their key and value, so no payload is shuffled.
+    compared by a digest of their key and value, so no payload is shuffled, and
+    within spans of time, so a message that comes all day is not sorted in one
+    task.  Each message also joins the next span, where a retry may follow it.
     """
     messages = read_table(spark, tables_dir, "visit_messages").where(F.octet_length("value") > 0)
     sent = distinct_messages(messages.select(
         "topic", "partition", "offset", "timestamp", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value")))
-    alike = Window.partitionBy("key", "value").orderBy("timestamp", "partition", "offset")
+    span = F.floor(F.unix_seconds("timestamp") / RETRY_GAP_SECONDS)
+    sent = (sent.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("span", span + F.col("later")))
+    alike = Window.partitionBy("key", "value", "span").orderBy("timestamp", "partition", "offset")
     before = F.lag(F.struct("partition", "offset", "timestamp")).over(alike)
     gap = F.unix_micros("timestamp") - F.unix_micros("before.timestamp")
-    return (sent.withColumn("before", before).where(gap <= RETRY_GAP_SECONDS * 1_000_000)
+    return (sent.withColumn("before", before).where((F.col("later") == 0) & (gap <= RETRY_GAP_SECONDS * 1_000_000))
             .select("partition", "offset", F.col("before.partition").alias("previous_partition"),
                     F.col("before.offset").alias("previous_offset")))
 
