@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.texts import groups, mix, runs, span_hashes
-from sitepulse.llm.tokens import TABLE_ENTRIES
 
 # Words of more bytes hardly ever skip the same candidates twice and are split directly.
 LONG_WORD = 40
+# Splits that a worker keeps before it starts anew (about 50 bytes each).
+TABLE_ENTRIES = 500_000
 # Words up to each width are merged together, so many at a time.
 WIDTHS, TOGETHER = (6, 9, 14, 22, LONG_WORD), 20_000
 _ODD = np.random.default_rng(13).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
