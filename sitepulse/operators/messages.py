@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,3 +78,28 @@ def visit_stream(messages: DataFrame, fields: Sequence[str] = tuple(VISIT_SCHEMA
     if dedup:
         parsed = parsed.dropDuplicates(MESSAGE_ID)
     return parsed.drop(*[c for c in MESSAGE_ID if c not in keep])
+
+
+def delivery_audit(messages: DataFrame) -> DataFrame:
+    """Per topic and partition: its offsets, messages lost or delivered again, and the longest silence.
+
+    Gaps between messages are taken within hours and then between them, so a
+    partition's messages are never sorted in one task.  A partition of one
+    message has no silence.
+    """
+    place = ["topic", "partition"]
+    once = messages.groupBy(*place, "offset").agg(
+        F.count("*").alias("rows"), F.unix_micros(F.min("timestamp")).alias("at"))
+    hourly = once.withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
+    pause = F.col("at") - F.lag("at").over(Window.partitionBy(*place, "hour").orderBy("at"))
+    hours = hourly.withColumn("pause", pause).groupBy(*place, "hour").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high"), F.count("*").alias("messages"),
+        F.sum("rows").alias("rows"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("pause").alias("pause"))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy(*place).orderBy("hour"))
+    return (hours.withColumn("between", between).groupBy(*place)
+            .agg(F.min("low").alias("first_offset"), F.max("high").alias("last_offset"), F.sum("messages").alias("messages"),
+                 F.sum("rows").alias("rows"), F.max(F.greatest("pause", "between")).alias("longest"))
+            .select(*place, "first_offset", "last_offset", "messages",
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+                    (F.col("rows") - F.col("messages")).alias("copies"),
+                    F.floor(F.col("longest") / 1000).alias("longest_silence_ms")))

@@ -6,7 +6,7 @@ epoch-aligned ``[start, start + size)``, and an empty window gives no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.visits import event_time
@@ -47,3 +47,26 @@ def sum_by_window(windowed: DataFrame, action_col: str = "lastAction") -> DataFr
     return totals.select(F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"),
                          F.col(action_col).alias("lastAction"), "total")
+
+
+def rolling_percentiles(visits: DataFrame, days: int = 7) -> DataFrame:
+    """(day, lastAction, visits, p50, p95, p99) of durations over each day and the days before it.
+
+    Expects ``event_time``.  A row stands for a UTC day on which the action has
+    a visit with a duration.  Each percentile is the smallest duration that so
+    large a share of the visits does not exceed.  Equal durations of a day are
+    counted before they are spread over the days that they belong to.
+    """
+    day = F.floor(F.unix_seconds("event_time") / 86_400).cast("int")
+    counts = (visits.where(F.col("event_time").isNotNull() & F.col("duration").isNotNull())
+              .groupBy(day.alias("on"), "lastAction", "duration").agg(F.count("*").alias("n")))
+    spread = (counts.withColumn("day", F.explode(F.sequence(F.col("on"), F.col("on") + days - 1)))
+              .groupBy("day", "lastAction", "duration")
+              .agg(F.sum("n").alias("n"), F.max(F.col("on") == F.col("day")).alias("today")))
+    group = Window.partitionBy("day", "lastAction")
+    ranked = (spread.withColumn("total", F.sum("n").over(group))
+              .withColumn("upto", F.sum("n").over(group.orderBy("duration"))))
+    at = lambda percent: F.min(F.when(100 * F.col("upto") >= percent * F.col("total"), F.col("duration")))
+    return (ranked.groupBy("day", "lastAction")
+            .agg(F.max("total").alias("visits"), *[at(p).alias(f"p{p}") for p in (50, 95, 99)], F.max("today").alias("today"))
+            .where("today").select(F.date_from_unix_date("day").alias("day"), "lastAction", "visits", "p50", "p95", "p99"))

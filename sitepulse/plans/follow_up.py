@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.visits import decode_payload, text_after_object
-from sitepulse.operators.messages import distinct_messages
+from sitepulse.operators.messages import delivery_audit, distinct_messages, visits
+from sitepulse.operators.windows import rolling_percentiles, with_event_time
 from sitepulse.plans.common import run_dir
+from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
 from sitepulse.sources.tables import read_table
 
 RETRY_GAP_SECONDS = 30
@@ -73,6 +77,41 @@ def visit_payload_trailing_text(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(quarantine).select("partition", "offset", "trailing")
 
 
+def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the topics delivered: messages lost, messages delivered again, and the longest silence."""
+    topics = [read_table(spark, tables_dir, name).select("topic", "partition", "offset", "timestamp")
+              for name in ("visit_messages", "cart_messages", "relay_messages")]
+    return delivery_audit(reduce(DataFrame.union, topics))
+
+
+def visit_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme visit lengths per last action over rolling weeks."""
+    found = visits(read_table(spark, tables_dir, "visit_messages"), fields=("visitDate", "lastAction", "duration"))
+    return rolling_percentiles(with_event_time(found))
+
+
+TOPIC_DELIVERY_AUDIT_SQL = """
+WITH sent AS (SELECT topic, "partition", "offset", "timestamp" FROM visit_messages
+              UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM cart_messages
+              UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM relay_messages),
+once AS (SELECT topic, "partition", "offset", count(*) AS n, epoch_us(min("timestamp")) AS sent_at FROM sent GROUP BY ALL),
+paused AS (SELECT *, sent_at - lag(sent_at) OVER (PARTITION BY topic, "partition" ORDER BY sent_at) AS pause FROM once)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS missing, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       max(pause) // 1000 AS longest_silence_ms
+FROM paused GROUP BY topic, "partition"
+"""
+
+VISIT_DURATION_PERCENTILES_SQL = DISTINCT_PARSED_VISITS_SQL + """
+, dated AS (SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, lastAction, duration FROM timed
+            WHERE event_ms IS NOT NULL AND duration IS NOT NULL)
+SELECT d.day, d.lastAction, count(*) AS visits, quantile_disc(v.duration, 0.50) AS p50,
+       quantile_disc(v.duration, 0.95) AS p95, quantile_disc(v.duration, 0.99) AS p99
+FROM (SELECT DISTINCT day, lastAction FROM dated) d
+JOIN dated v ON v.lastAction IS NOT DISTINCT FROM d.lastAction AND v.day BETWEEN d.day - 6 AND d.day
+GROUP BY d.day, d.lastAction
+"""
+
 VISIT_RETRIES_SQL = """
 SELECT "partition", "offset", p AS previous_partition, o AS previous_offset
 FROM (SELECT *, lag("partition") OVER alike AS p, lag("offset") OVER alike AS o, lag("timestamp") OVER alike AS t
