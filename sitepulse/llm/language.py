@@ -4,12 +4,13 @@ Every language gets a tree of byte contexts up to three bytes long.  A byte
 seen in its context costs its share there; an unseen one costs an escape and is
 looked up in the next shorter context, among the bytes not excluded above.  The
 statistics are frozen after training, so the code length of a byte depends only
-on the bytes just before it: all trees become one table from (context, byte) to
-bits per language, and a text's language is the one that codes it shortest.
+on the bytes just before it: each tree becomes a table from (context, byte) to
+bits, and a text's language is the one that codes it shortest.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +24,9 @@ from sitepulse.llm.texts import LOWER, groups
 # Byte quadruples rarer than this share of a language's bytes are not kept,
 # which bounds a language to half a million of them.
 LEAST_SHARE = 2e-6
-# Cells (context x byte x language) of the code length table at most; the most
-# frequent contexts of three bytes are kept within it.
-TABLE_CELLS = 12_000_000
+# Cells (context x byte) of a language's code length table at most (4 bytes each);
+# its most frequent contexts are kept within it.
+TREE_CELLS = 1_500_000
 UNDETERMINED = "und"
 
 GRAMS = "lang string, gram bigint, n bigint"
@@ -82,29 +83,42 @@ def count_grams(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
 
 
 @dataclass
-class LanguageModel:
-    """Code lengths in bits: ``bits[context * symbols + symbol, language]``."""
+class ContextTree:
+    """One language's code lengths in bits: ``bits[context * size + symbol]``."""
 
-    languages: list[str]
     symbol: np.ndarray   # byte -> symbol
+    size: int
     pair: np.ndarray     # two symbols -> node
     context: np.ndarray  # node and the symbol before it -> context
     bits: np.ndarray
 
+    def costs(self, folded: np.ndarray) -> np.ndarray:
+        """Bits of every byte after the first three."""
+        text = self.symbol[folded]
+        node = self.pair[text[1:-2] * self.size + text[2:-1]]
+        return self.bits[self.context[node * self.size + text[:-3]] * self.size + text[3:]]
+
+
+@dataclass
+class LanguageModel:
+    """A context tree of its own for every language."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
     def lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits of each text under each language."""
-        size = int(self.symbol.max()) + 1
-        text = self.symbol[_folded(data, offsets)]
-        node = self.pair[text[1:-2] * size + text[2:-1]]
-        cost = self.bits[self.context[node * size + text[:-3]] * size + text[3:]]
-        # The first byte of text i is padded symbol offset + 3 i + 3.
-        begin = offsets[:-1] + 3 * np.arange(len(offsets) - 1)
-        total = np.zeros((len(begin), len(self.languages)))
+        total = np.zeros((len(offsets) - 1, len(self.trees)))
         filled = np.flatnonzero(np.diff(offsets) > 0)
-        edges = np.stack([begin[filled], begin[filled] + np.diff(offsets)[filled]], 1).ravel()
-        if len(filled):
-            cost = np.concatenate([cost, np.zeros((1, cost.shape[1]), cost.dtype)])
-            total[filled] = np.add.reduceat(cost, edges, axis=0, dtype=np.float64)[::2]
+        if not len(filled):
+            return total
+        folded = _folded(data, offsets)
+        # The first byte of text i is padded symbol offset + 3 i + 3.
+        begin = (offsets[:-1] + 3 * np.arange(len(offsets) - 1))[filled]
+        edges = np.stack([begin, begin + np.diff(offsets)[filled]], 1).ravel()
+        for place, tree in enumerate(self.trees):
+            cost = np.append(tree.costs(folded), np.float32(0))
+            total[filled, place] = np.add.reduceat(cost, edges, dtype=np.float64)[::2]
         return total
 
 
@@ -119,24 +133,22 @@ def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(n == 0, shorter, np.where(seen, found, escape * shorter))
 
 
-def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
-                cells: int = TABLE_CELLS) -> LanguageModel:
-    """Context trees and their code lengths from counted byte quadruples."""
+def build_tree(gram: np.ndarray, n: np.ndarray, cells: int = TREE_CELLS) -> ContextTree:
+    """A language's context tree and its code lengths from counted byte quadruples."""
     quad = np.stack([gram >> 24 & 255, gram >> 16 & 255, gram >> 8 & 255, gram & 255])
     seen = np.unique(np.append(quad, 0x20))
-    symbol = np.full(256, len(seen), np.int32)  # all unseen bytes are alike to every tree
+    symbol = np.full(256, len(seen), np.int32)  # all unseen bytes are alike to the tree
     symbol[seen] = np.arange(len(seen))
-    size, many = len(seen) + 1, len(languages)
-    a, b, c, s = symbol[quad]
+    size, unseen = len(seen) + 1, 256 - len(seen)
+    a, b, c, s = symbol[quad].astype(np.int64)
 
     def counted(context: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
         kept = contexts[place] == context
-        flat = (lang[kept] * len(contexts) + place[kept]) * size + s[kept]
-        return np.bincount(flat, n[kept], many * len(contexts) * size).reshape(many, -1, size)
+        return np.bincount(place[kept] * size + s[kept], n[kept], len(contexts) * size).reshape(-1, size)
 
-    none = np.full((many, 1, size), 1 / 256)
-    none[..., -1] = (256 - len(seen)) / 256 or 1e-6
+    none = np.full((1, size), 1 / 256)
+    none[:, -1] = unseen / 256 or 1e-6
     order0 = _escaped(counted(np.zeros_like(c), np.zeros(1, np.int64)), none)
     order1 = _escaped(counted(c, np.arange(size)), order0)
 
@@ -145,45 +157,44 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
         order = np.argsort(-np.bincount(place, n), kind="stable")[:max(most, 1)]
         return np.sort(found[order])
 
-    most = max(cells // (size * many), 2)
-    pairs = frequent(b.astype(np.int64) * size + c, most // 4)
-    order2 = _escaped(counted(b.astype(np.int64) * size + c, pairs), order1[:, pairs % size])
-    triple = (a.astype(np.int64) * size + b) * size + c
+    most = max(cells // size, 2)
+    pairs = frequent(b * size + c, most // 4)
+    order2 = _escaped(counted(b * size + c, pairs), order1[pairs % size])
+    triple = (a * size + b) * size + c
     inside = np.isin(triple % size**2, pairs)
     triples = frequent(np.where(inside, triple, triple[inside][0]), most - len(pairs))
     parent = np.searchsorted(pairs, triples % size**2)
-    order3 = _escaped(counted(triple, triples), order2[:, parent])
+    order3 = _escaped(counted(triple, triples), order2[parent])
 
     # Contexts: single symbols, then pairs, then triples.
     node = np.tile(np.arange(size, dtype=np.int32), size)
     node[pairs] = size + np.arange(len(pairs))
     context = np.repeat(np.arange(size + len(pairs), dtype=np.int32), size)
     context[(size + parent) * size + triples // size**2] = size + len(pairs) + np.arange(len(triples))
-    shares = np.concatenate([order1, order2, order3], axis=1)
-    bits = -np.log2(np.maximum(shares, 1e-12)).astype(np.float32)
-    return LanguageModel(languages, symbol, node, context,
-                         np.ascontiguousarray(bits.reshape(many, -1).T))
+    bits = -np.log2(np.maximum(np.concatenate([order1, order2, order3]), 1e-12))
+    bits[:, -1] += np.log2(max(unseen, 1))  # which of the unseen bytes it is
+    return ContextTree(symbol, size, node, context, bits.astype(np.float32).ravel())
 
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel | None:
     """A model of every language in ``docs``; null texts and languages are left out.
 
-    Counts cover every given text.  The trees reach the driver, bounded by
-    ``LEAST_SHARE`` per language.  Without any usable text there is no model.
+    Counts cover every given text.  Each language's tree is built in a task and
+    has a size limit of its own, so further languages take nothing from it.
+    Without any usable text there is no model.
     """
+    def build(grams: pa.Table) -> pa.Table:
+        grams = grams.sort_by("gram")
+        tree = build_tree(grams["gram"].to_numpy(), grams["n"].to_numpy())
+        return pa.table({"lang": grams["lang"][:1].combine_chunks(), "tree": pa.array([pickle.dumps(tree)], pa.binary())})
+
     grams = count_grams(docs, lang_col, text_col).persist()
-    totals = {r.lang: r.n for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    languages = sorted(totals)
-    least = F.lit(None)
-    for lang in languages:
-        least = F.when(F.col("lang") == lang, totals[lang] * LEAST_SHARE).otherwise(least)
-    kept = grams.where(F.col("n") >= least).toPandas() if languages else None
+    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    kept = grams.join(totals, "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE).drop("total")
+    rows = kept.groupBy("lang").applyInArrow(build, "lang string, tree binary").collect()
     grams.unpersist()
-    if kept is None or kept.empty:
-        return None
-    kept = kept.sort_values(["lang", "gram"])
-    return build_model(languages, np.searchsorted(languages, kept["lang"].to_numpy(str)),
-                       kept["gram"].to_numpy(), kept["n"].to_numpy())
+    rows.sort(key=lambda row: row.lang)
+    return LanguageModel([r.lang for r in rows], [pickle.loads(r.tree) for r in rows]) if rows else None
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
