@@ -1,11 +1,12 @@
 """Packing of documents into token windows next to lexically related ones.
 
-Documents are dealt to tasks in the order of a hash of their vocabulary, so
-that related texts tend to meet, in ranges of equal size.  Each task works
-through blocks of documents.  A block has its own inverted index with BM25
-weights: the document that opens a window asks the index for unused neighbours,
-which fill the window in turn.  What does not fit opens the next window, so
-windows are full and every token is placed once.
+An index over the whole corpus, sharded by term, leads every document to a
+related seed (see :mod:`sitepulse.llm.related_texts`), and documents are dealt to
+tasks by their seeds, in ranges of equal size.  Each task works through blocks of
+documents.  A block ranks its documents once more by BM25 over all their words:
+the one that opens a window asks for unused neighbours, which fill the window in
+turn.  What does not fit opens the next window, so windows are full and every
+token is placed once.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.texts import GROUP_BYTES, IN_WORD, LOWER, groups, runs, span_hashes, word_spans
+from sitepulse.llm.components import stored
+from sitepulse.llm.related_texts import B, K1, postings, related_seeds, text_key
+from sitepulse.llm.texts import GROUP_BYTES, IN_WORD, LOWER, groups, runs, word_spans
 from sitepulse.llm.tokens import PieceTable, worker_table
 
 WINDOW = 4096
-K1, B = 1.2, 0.75
 # Terms that a seed asks for, and neighbours that are ranked at a time.
 QUERY_TERMS, NEIGHBOURS = 12, 16
 
@@ -159,21 +161,6 @@ class Packer:
                 wanted = block.neighbours(at, used) if self.filled else iter(())
 
 
-def _vocabulary_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest hash of a text's longer words: alike vocabularies often share it."""
-    for batch in batches:
-        for rows, data, offsets in groups(batch):
-            low = LOWER[data]
-            start, end, bounds = word_spans(low, offsets)
-            hashes = span_hashes(low, start, end) >> np.uint64(1)
-            hashes[end - start < 6] |= np.uint64(1 << 62)
-            key = np.full(rows.num_rows, 2**63 - 1, np.int64)
-            filled = np.diff(bounds) > 0
-            if len(hashes):
-                key[filled] = np.minimum.reduceat(hashes, bounds[:-1][filled]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), *rows.columns], ["key", *rows.schema.names])
-
-
 def pack(docs: DataFrame, definition: str, end_id: int, id_col: str = "doc_id",
          text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``window`` tokens.
@@ -213,6 +200,9 @@ def pack(docs: DataFrame, definition: str, end_id: int, id_col: str = "doc_id",
             packer.finish()
             yield packed()
 
-    dealt = (rows.mapInArrow(_vocabulary_key, f"key bigint, id {kind}, text string")
-             .repartitionByRange("key", F.xxhash64("id")).sortWithinPartitions("key", "id", "text"))
+    texts = rows.withColumn("text_key", text_key("text"))
+    seeds = related_seeds(stored(postings(texts), "postings"))
+    # Texts without a seed, and seeds themselves, stand under their own key.
+    dealt = (texts.join(seeds, "text_key", "left").withColumn("seed", F.coalesce("seed", "text_key"))
+             .repartitionByRange("seed", F.xxhash64("id")).sortWithinPartitions("seed", "id", "text"))
     return dealt.select("id", "text").mapInArrow(fill, schema).withColumnRenamed("id", id_col)
