@@ -50,7 +50,7 @@ def start_windows_with_late_visits(spark: SparkSession, source: Topic, path: str
     late = windows.assign_window(timed, "event_time", jobs.WINDOW_SIZE).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lastAction",
         F.col("duration").cast("long"), F.lit(False).alias("closed"), "partition", "offset")
-    closed = jobs.event_axis_totals(timed, dedup=not source.is_kafka).select(
+    closed = jobs.event_axis_totals(timed, dedup=source.has_copies).select(
         "window_start", "window_end", "lastAction", F.col("total").alias("duration"), F.lit(True).alias("closed"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
 
