@@ -12,9 +12,11 @@ from sitepulse.operators.messages import delivery_audit, distinct_messages, visi
 from sitepulse.operators.windows import rolling_percentiles, with_event_time
 from sitepulse.plans.common import run_dir
 from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
+from sitepulse.schemas import MESSAGE_ID
 from sitepulse.sources.tables import read_table
 
 RETRY_GAP_SECONDS = 30
+SPAN_SECONDS = 600
 # visitDate, country (commas included), lastAction, and a duration in plain decimal.
 CART_LINE = r"(?s)\A([^,]*),(.*),([^,]*),(null|0|-?[1-9][0-9]*)\z"
 
@@ -25,18 +27,24 @@ def visit_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every total over the topic counts such a visit twice.  Messages are
     compared by a digest of their key and value, so no payload is shuffled, and
     within spans of time, so a message that comes all day is not sorted in one
-    task.  Each message also joins the next span, where a retry may follow it.
+    task.  The last messages of a span also join the next one, where a retry may
+    follow them.  Copies of a message sort next to each other and count once.
     """
     messages = read_table(spark, tables_dir, "visit_messages").where(F.octet_length("value") > 0)
-    sent = distinct_messages(messages.select(
-        "topic", "partition", "offset", "timestamp", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value")))
-    span = F.floor(F.unix_seconds("timestamp") / RETRY_GAP_SECONDS)
-    sent = (sent.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
-            .withColumn("span", span + F.col("later")))
-    alike = Window.partitionBy("key", "value", "span").orderBy("timestamp", "partition", "offset")
-    before = F.lag(F.struct("partition", "offset", "timestamp")).over(alike)
+    digest = lambda column: F.unhex(F.sha2(column, 256))
+    # Half of a SHA-256 digest; a null key adds nothing, and any other adds 32 bytes.
+    content = F.substring(digest(F.concat(F.coalesce(digest("key"), F.lit(b"")), digest("value"))), 1, 16)
+    second = F.unix_seconds("timestamp")
+    near_end = F.pmod(second, F.lit(SPAN_SECONDS)) >= SPAN_SECONDS - RETRY_GAP_SECONDS
+    later = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    sent = (messages.select(*MESSAGE_ID, "timestamp", content.alias("content"), F.explode(later).alias("later"))
+            .withColumn("span", F.floor(second / SPAN_SECONDS) + F.col("later")))
+    alike = Window.partitionBy("content", "span").orderBy("timestamp", "partition", "offset", "topic")
+    before = F.lag(F.struct(*MESSAGE_ID, "timestamp")).over(alike)
     gap = F.unix_micros("timestamp") - F.unix_micros("before.timestamp")
-    return (sent.withColumn("before", before).where((F.col("later") == 0) & (gap <= RETRY_GAP_SECONDS * 1_000_000))
+    copy = F.struct(*MESSAGE_ID) == F.struct(*[f"before.{name}" for name in MESSAGE_ID])
+    return (sent.withColumn("before", before)
+            .where((F.col("later") == 0) & (gap <= RETRY_GAP_SECONDS * 1_000_000) & ~copy)
             .select("partition", "offset", F.col("before.partition").alias("previous_partition"),
                     F.col("before.offset").alias("previous_offset")))
 
