@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from messages import BASE_MS, message_rows, messages, visit_payload
-from sitepulse.plans import follow_up
+from sitepulse.plans import follow_up, visits
 
 
 def test_retries_across_spans_with_copies_take_one_shuffle(spark, tmp_path):
@@ -15,3 +15,18 @@ def test_retries_across_spans_with_copies_take_one_shuffle(spark, tmp_path):
     found = follow_up.visit_retries(spark, str(tmp_path))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted((r.offset, r.previous_offset) for r in found.collect()) == [(1, 0), (3, 2)]
+
+
+def test_tasks_that_remove_copies_grow_with_the_table(spark, tmp_path):
+    rows = message_rows([visit_payload(i, "USA", "FAQ", i) for i in range(200)])
+    messages(spark, rows + rows[:9]).repartition(5).write.parquet(str(tmp_path / "visit_messages.parquet"))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    try:
+        parts = spark.read.parquet(str(tmp_path / "visit_messages.parquet")).rdd.getNumPartitions()
+        found = visits.distinct_visit_messages(spark, str(tmp_path))
+        assert parts >= 5 and found.rdd.getNumPartitions() >= 8 * parts
+        assert found.count() == 200
+    finally:
+        spark.conf.set(name, before)
