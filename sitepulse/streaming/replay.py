@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,21 @@ def replayed_topic(name: str, path: str) -> Topic:
     return Topic(name, path=path, options={"recursiveFileLookup": "true"})
 
 
+def start_for_small_batches(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with at most one state partition per core.
+
+    Every batch stores the state of every partition, however few rows it
+    brings, and a query keeps the number of partitions that it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def deliver_by_day(messages: DataFrame, topic: Topic,
                    start: Callable[[], StreamingQuery]) -> Iterator[tuple[int, list[dict]]]:
     """Run the query that ``start`` gives over the messages, one micro-batch per day that holds any.
@@ -41,7 +56,7 @@ def deliver_by_day(messages: DataFrame, topic: Topic,
     days = sorted(row["day"] for row in dated.select("day").distinct().collect())
     dated.write.partitionBy("day").parquet(staged)
     make_folder(spark, topic.path)
-    query, done = start(), -1
+    query, done = start_for_small_batches(spark, start), -1
     try:
         query.processAllAvailable()
         for day in days:

@@ -9,7 +9,7 @@ from messages import message_rows, messages, visit_payload
 from sitepulse.operators import messages as msg_ops
 from sitepulse.plans import restarts
 from sitepulse.sources.topics import Topic
-from sitepulse.streaming import jobs
+from sitepulse.streaming import jobs, replay
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,18 @@ def test_the_console_log_prints_every_line(spark, scratch, capsys):
     messages(spark, message_rows(payloads)).write.parquet(topic.path)
     jobs.await_all([jobs.start_visit_log(spark, topic, None, f"{scratch}/cp")])
     assert capsys.readouterr().out.count("Retrieved Visit Record") == 50
+
+
+def test_a_replay_keeps_state_in_no_more_parts_than_cores(spark, scratch):
+    cores, name = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    table = messages(spark, message_rows([visit_payload(0, "USA", "FAQ", 1)]))
+    topic = replay.replayed_topic("site.visits", f"{scratch}/topic")
+    start = lambda: jobs.start_event_windows(spark, topic, f"{scratch}/w", f"{scratch}/cp", trigger=replay.LISTEN)
+    spark.conf.set(name, str(3 * cores))
+    try:
+        steps = [p for _, found in replay.deliver_by_day(table, topic, start) for p in found]
+        assert spark.conf.get(name) == str(3 * cores)
+    finally:
+        spark.conf.set(name, before)
+    assert {op["numStateStoreInstances"] for p in steps for op in p["stateOperators"]} == {cores}
