@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.samples import LABELLED_ROWS, labelled_texts
+from sitepulse.llm.samples import labelled_texts
 from sitepulse.llm.texts import LOWER, groups, span_hashes, word_spans
 
 POOLED_SHARE, DIAGONAL_SHARE = 0.1, 0.05
@@ -83,8 +83,8 @@ class QualityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
-          text_col: str = "text", rows: int = LABELLED_ROWS) -> QualityModel | None:
-    """Fit the discriminant on at most ``rows`` labelled documents.
+          text_col: str = "text") -> QualityModel | None:
+    """Fit the discriminant on all labelled documents.
 
     Tasks send sums and products of the statistics, not the rows themselves.
     Needs two documents of each class; otherwise there is no model.
@@ -102,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: st
                         [pa.array(np.full(len(moments), kind)), pa.array(np.arange(len(moments))),
                          pa.array(moments)], ["label", "place", "total"])
 
-    moments = (labelled_texts(docs, labels, label, id_col, text_col, rows)
+    moments = (labelled_texts(docs, labels, label, id_col, text_col)
                .mapInArrow(gather, "label bigint, place bigint, total double")
                .groupBy("label", "place").agg(F.sum("total").alias("total"))
                .orderBy("label", "place").toPandas())

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sitepulse.llm import language, quality, toxicity
+from sitepulse.llm import language, quality, samples, toxicity
 from sitepulse.llm.samples import in_fold
 from sitepulse.llm.texts import utf8
 from sitepulse.sources.tables import read_table
@@ -106,3 +106,21 @@ def test_toxic_rows_leave_with_all_their_columns(tables):
     assert kept.columns == docs.columns
     low = toxicity.score(docs, model).where("score < 0.7")
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in low.collect())
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    """Made-up rows: one label each, and one document without a text."""
+    docs = spark.range(45_001).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 0, "some text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    for sent in (samples.SENT_LABELS, 0):
+        monkeypatch.setattr(samples, "SENT_LABELS", sent)
+        found = samples.labelled_texts(docs, labels, "toxic").groupBy("label").count().collect()
+        assert {r.label: r["count"] for r in found} == {0: 22_500, 1: 22_500}
+
+
+def test_pairs_count_their_different_contexts(spark):
+    """Made-up texts: copies add nothing, and the words before a pair are counted per class."""
+    texts = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (0, "a b c"), (0, "x b c"), (0, "b c")], "label int, text string")
+    counts = sorted((r.toxic, r.ordinary) for r in toxicity.count_pairs(texts).collect())
+    # "b c" follows a, x and the start of a text; the other pairs stand at most once per class.
+    assert counts == sorted([(1, 3), (1, 1), (1, 1), (0, 1), (0, 1), (0, 1)])
