@@ -19,6 +19,7 @@ from sitepulse.operators.visit_stats import max_id
 from sitepulse.plans.streams import ABANDONED_CART_FEED_SQL
 from sitepulse.plans.visits import DISTINCT_PARSED_VISITS_SQL
 from sitepulse.schemas import SCOREBOARD_DDL, VISIT_STATS_SCHEMA
+from sitepulse.sources.files import rows_per_file
 from sitepulse.sources.tables import ParquetTable, copy_table, read_table
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs, late
@@ -36,14 +37,14 @@ CLOCK_START = 1_800_000_000
 CART_FEED_RESTART_SQL = ABANDONED_CART_FEED_SQL
 
 
-def _publish(messages: DataFrame, topic: Topic, lo=None, hi=None) -> None:
-    """Append the messages that arrived in [lo, hi) to the folder topic."""
+def _publish(messages: DataFrame, topic: Topic, lo=None, hi=None, file_rows: int = 0) -> None:
+    """Append the messages that arrived in [lo, hi) to the folder topic, with at most ``file_rows`` (0: any number) a file."""
     part = messages
     if lo is not None:
         part = part.where(F.col("timestamp") >= F.lit(lo))
     if hi is not None:
         part = part.where(F.col("timestamp") < F.lit(hi))
-    part.write.mode("append").parquet(topic.path)
+    part.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(topic.path)
 
 
 def _two_runs(spark: SparkSession, tables_dir: str, name: str, start) -> str:
@@ -90,11 +91,11 @@ def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     ParquetTable(out.stats_table).append(spark.createDataFrame([], VISIT_STATS_SCHEMA).withColumn(
         "duration", F.col("duration").cast("long")))
     messages = read_table(spark, tables_dir, "visit_messages")
-    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    first, last, total = messages.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()
     half = first and first + (last - first) / 2
     clock = datetime.now(timezone.utc).replace(second=0, microsecond=0)
     for number, span in enumerate(({"hi": half}, {"lo": half}) if half else ({},)):
-        _publish(messages, topic, **span)
+        _publish(messages, topic, **span, file_rows=rows_per_file(spark, total // 2))
         jobs.await_all(jobs.start_website_analytics(spark, topic, out, now=clock + number * CLOCK_STEP))
     delivered = {"log": spark.read.parquet(out.log_path), "carts": spark.read.parquet(out.carts.path),
                  "scores": out.scoreboard.read(spark), "stats": spark.read.parquet(out.stats_table)}

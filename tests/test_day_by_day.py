@@ -57,3 +57,20 @@ def test_a_replay_keeps_state_in_no_more_parts_than_cores(spark, scratch):
     finally:
         spark.conf.set(name, before)
     assert {op["numStateStoreInstances"] for p in steps for op in p["stateOperators"]} == {cores}
+
+
+def _written_by_one_task(spark, count):
+    """A table of equal visits, made up for the test, that arrive within one day."""
+    columns = [F.lit(visit_payload(0, "USA", "FAQ", 1)).cast("binary").alias("value"), F.col("id").alias("offset"),
+               F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id")).alias("timestamp")]
+    given = {"key": F.lit(None).cast("binary"), "topic": F.lit("site.visits"), "partition": F.lit(0),
+             "timestampType": F.lit(0)}
+    return spark.range(count, numPartitions=1).select(*columns, *[c.alias(name) for name, c in given.items()])
+
+
+def test_each_half_of_the_live_job_lies_in_files_that_many_tasks_can_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(restarts, "run_dir", lambda *_: f"{scratch}/run")
+    _written_by_one_task(spark, 50_000).write.parquet(f"{scratch}/visit_messages.parquet")
+    found = {r.branch: r.rows for r in restarts.website_visit_analytics(spark, scratch).collect()}
+    assert found["log"] == 50_000
+    assert len(Topic("site.visits", path=f"{scratch}/run/visits").read(spark).inputFiles()) == 6
