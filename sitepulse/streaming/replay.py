@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitepulse.sources.files import make_folder, move_folder
+from sitepulse.sources.files import make_folder, move_folder, rows_per_file
 from sitepulse.sources.topics import Topic
 
 # The query looks for new messages all the time and stops when it is told to.
@@ -44,7 +44,8 @@ def deliver_by_day(messages: DataFrame, topic: Topic,
                    start: Callable[[], StreamingQuery]) -> Iterator[tuple[int, list[dict]]]:
     """Run the query that ``start`` gives over the messages, one micro-batch per day that holds any.
 
-    The messages are written once, in a folder per day beside the topic.  Each
+    The messages are written once, in a folder per day beside the topic, and in
+    files small enough for every core to take part in each day.  Each
     folder is then moved into the topic as a whole, and the query has finished
     with it before the next one follows.  Yields each day with the progress
     reports of its batches; a batch without rows, which closes windows, may
@@ -53,8 +54,9 @@ def deliver_by_day(messages: DataFrame, topic: Topic,
     spark = messages.sparkSession
     staged = f"{topic.path}-staged"
     dated = messages.withColumn("day", utc_day("timestamp"))
-    days = sorted(row["day"] for row in dated.select("day").distinct().collect())
-    dated.write.partitionBy("day").parquet(staged)
+    days = dict(sorted(dated.groupBy("day").count().collect()))
+    share = rows_per_file(spark, max(days.values(), default=0))
+    dated.write.option("maxRecordsPerFile", share).partitionBy("day").parquet(staged)
     make_folder(spark, topic.path)
     query, done = start_for_small_batches(spark, start), -1
     try:

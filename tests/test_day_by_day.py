@@ -68,6 +68,14 @@ def _written_by_one_task(spark, count):
     return spark.range(count, numPartitions=1).select(*columns, *[c.alias(name) for name, c in given.items()])
 
 
+def test_a_replayed_day_lies_in_files_that_many_tasks_can_read(spark, scratch):
+    topic = replay.replayed_topic("site.visits", f"{scratch}/topic")
+    start = lambda: jobs.start_event_windows(spark, topic, f"{scratch}/w", f"{scratch}/cp", trigger=replay.LISTEN)
+    days = [day for day, _ in replay.deliver_by_day(_written_by_one_task(spark, 25_000), topic, start)]
+    assert len(days) == 1 and len(topic.read(spark).inputFiles()) == 3
+    assert topic.read(spark).count() == 25_000
+
+
 def test_each_half_of_the_live_job_lies_in_files_that_many_tasks_can_read(spark, scratch, monkeypatch):
     monkeypatch.setattr(restarts, "run_dir", lambda *_: f"{scratch}/run")
     _written_by_one_task(spark, 50_000).write.parquet(f"{scratch}/visit_messages.parquet")
