@@ -23,6 +23,7 @@ from sitepulse.sources.files import rows_per_file
 from sitepulse.sources.tables import ParquetTable, copy_table, read_table
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs, late
+from sitepulse.streaming.intake import visits_folder
 from sitepulse.streaming.replay import LISTEN, deliver_by_day, replayed_topic, utc_day
 from sitepulse.streaming.sinks import Board
 
@@ -151,7 +152,8 @@ def action_stats_stream_job_batches(spark: SparkSession, tables_dir: str) -> Dat
     Closed windows are appended to a copy of visit_stats.  Returns the new rows.
     """
     work = run_dir(spark, "action-stats-days")
-    topic, table = replayed_topic(VISITS_TOPIC, f"{work}/visits"), f"{work}/visit_stats"
+    topic, visits = replayed_topic(VISITS_TOPIC, f"{work}/visits"), visits_folder(VISITS_TOPIC, f"{work}/parsed")
+    table = f"{work}/visit_stats"
     stored = read_table(spark, tables_dir, "visit_stats").select(
         "id", "interval_timestamp", "last_action", F.col("duration").cast("long"))
     copy_table(stored, table)
@@ -159,8 +161,8 @@ def action_stats_stream_job_batches(spark: SparkSession, tables_dir: str) -> Dat
     messages = read_table(spark, tables_dir, "visit_messages")
     # Only differences between days count, so the replay's clock may begin anywhere.
     clock = F.timestamp_seconds(F.lit(CLOCK_START) + utc_day("timestamp") * int(CLOCK_STEP.total_seconds()))
-    start = lambda: jobs.start_window_stats(spark, topic, table, f"{work}/checkpoint", trigger=LISTEN, now=clock)
-    for _ in deliver_by_day(messages, topic, start):
+    start = lambda: jobs.start_window_stats(spark, visits, table, f"{work}/checkpoint", trigger=LISTEN, now=clock)
+    for _ in deliver_by_day(messages, topic, start, visits):
         pass
     return spark.read.parquet(table).where(F.col("id") > after)
 

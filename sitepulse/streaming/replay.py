@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.sources.files import make_folder, move_folder, rows_per_file
 from sitepulse.sources.topics import Topic
+from sitepulse.streaming.intake import start_intake
 
 # The query looks for new messages all the time and stops when it is told to.
 LISTEN = {"processingTime": "0 seconds"}
@@ -41,7 +42,8 @@ def start_for_small_batches(spark: SparkSession, start: Callable[[], StreamingQu
 
 
 def deliver_by_day(messages: DataFrame, topic: Topic,
-                   start: Callable[[], StreamingQuery]) -> Iterator[tuple[int, list[dict]]]:
+                   start: Callable[[], StreamingQuery],
+                   visits: Topic | None = None) -> Iterator[tuple[int, list[dict]]]:
     """Run the query that ``start`` gives over the messages, one micro-batch per day that holds any.
 
     The messages are written once, in a folder per day beside the topic, and in
@@ -50,6 +52,10 @@ def deliver_by_day(messages: DataFrame, topic: Topic,
     with it before the next one follows.  Yields each day with the progress
     reports of its batches; a batch without rows, which closes windows, may
     come after a day's own.
+
+    With ``visits``, an intake puts each day's visits there, parsed and without
+    copies, and the query reads that folder.  It then need not remember every
+    message to recognise copies.
     """
     spark = messages.sparkSession
     staged = f"{topic.path}-staged"
@@ -58,14 +64,20 @@ def deliver_by_day(messages: DataFrame, topic: Topic,
     share = rows_per_file(spark, max(days.values(), default=0))
     dated.write.option("maxRecordsPerFile", share).partitionBy("day").parquet(staged)
     make_folder(spark, topic.path)
-    query, done = start_for_small_batches(spark, start), -1
+    queries, done = [], -1
     try:
+        if visits is not None:
+            queries.append(start_intake(spark, topic, visits, f"{topic.path}-intake", LISTEN))
+        query = start_for_small_batches(spark, start)
+        queries.append(query)
         query.processAllAvailable()
         for day in days:
             move_folder(spark, f"{staged}/day={day}", f"{topic.path}/day={day}")
-            query.processAllAvailable()
+            for each in queries:
+                each.processAllAvailable()
             steps = [p for p in query.recentProgress if p["batchId"] > done]
             done = max([done, *(p["batchId"] for p in steps)])
             yield day, steps
     finally:
-        query.stop()
+        for each in queries:
+            each.stop()

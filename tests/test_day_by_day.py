@@ -8,6 +8,7 @@ from oracle import compare, duck
 from messages import message_rows, messages, visit_payload
 from sitepulse.operators import messages as msg_ops
 from sitepulse.plans import restarts
+from sitepulse.schemas import VISIT_STATS_SCHEMA
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs, replay
 from pyspark.sql import functions as F
@@ -82,3 +83,30 @@ def test_each_half_of_the_live_job_lies_in_files_that_many_tasks_can_read(spark,
     found = {r.branch: r.rows for r in restarts.website_visit_analytics(spark, scratch).collect()}
     assert found["log"] == 50_000
     assert len(Topic("site.visits", path=f"{scratch}/run/visits").read(spark).inputFiles()) == 6
+
+
+def _two_days_with_copies(spark, folder):
+    """Tables of six visits, made up for the test, that arrive within two days; two of them are delivered twice."""
+    rows = message_rows([visit_payload(i, "USA", "FAQ", 1) for i in range(6)],
+                        arrival_ms=[1704067200000 + 86_400_000 * (i // 3) for i in range(6)])
+    messages(spark, rows + rows[:1] + rows[-1:]).write.parquet(f"{folder}/visit_messages.parquet")
+    spark.createDataFrame([(7, None, "FAQ", 1)], VISIT_STATS_SCHEMA).write.parquet(f"{folder}/visit_stats.parquet")
+
+
+def _started_by(monkeypatch, module, name):
+    """The queries that a function of the library starts from now on."""
+    queries, start = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **k: queries.append(start(*a, **k)) or queries[-1])
+    return queries
+
+
+def _state_operators(queries):
+    return {op["operatorName"] for q in queries for p in q.recentProgress for op in p["stateOperators"]}
+
+
+def test_replayed_window_stats_remember_no_messages(spark, scratch, monkeypatch):
+    _two_days_with_copies(spark, scratch)
+    queries = _started_by(monkeypatch, jobs, "start_window_stats")
+    found = restarts.action_stats_stream_job_batches(spark, scratch).collect()
+    assert [(r.id, r.last_action, r.duration) for r in found] == [(8, "FAQ", 3)]
+    assert _state_operators(queries) == {"stateStoreSave"}
