@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators.messages import distinct_messages
 from sitepulse.plans.common import CARTS_TOPIC, VISITS_TOPIC, run_dir
 from sitepulse.operators.visit_stats import max_id
 from sitepulse.plans.streams import ABANDONED_CART_FEED_SQL
@@ -104,24 +103,31 @@ def website_visit_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def _windows_day_by_day(spark: SparkSession, tables_dir: str, work: str) -> Topic:
+    """Run event-time windows with late visits over the topic, one day at a time; returns the visits delivered."""
+    topic, visits = replayed_topic(VISITS_TOPIC, f"{work}/visits"), visits_folder(VISITS_TOPIC, f"{work}/parsed")
+    start = lambda: late.start_windows_with_late_visits(
+        spark, visits, f"{work}/windows", f"{work}/checkpoint", trigger=LISTEN)
+    for _ in deliver_by_day(read_table(spark, tables_dir, "visit_messages"), topic, start, visits):
+        pass
+    return visits
+
+
 def late_visit_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the topic one day at a time and count the visits dropped as late.
 
     Each day's messages meet the watermark that the days before it left.
     Messages are delivered once each, so a redelivered copy does not count
     again.  Returns one row per UTC day that holds messages: the messages read
-    and those that the watermark dropped.
+    and those whose window the watermark had closed, which its total leaves out.
     """
     work = run_dir(spark, "late-drop")
-    topic = replayed_topic(VISITS_TOPIC, f"{work}/visits")
-    start = lambda: jobs.start_event_windows(spark, topic, f"{work}/windows", f"{work}/checkpoint", trigger=LISTEN)
-    rows = []
-    for day, steps in deliver_by_day(distinct_messages(read_table(spark, tables_dir, "visit_messages")), topic, start):
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in steps for op in p.get("stateOperators", []))
-        rows.append((day, sum(p["numInputRows"] for p in steps), dropped))
-    found = spark.createDataFrame(rows, "day int, input_rows long, dropped_rows long")
-    return found.select(F.timestamp_seconds(F.col("day").cast("long") * 86_400).alias("arrival_day"),
-                        "input_rows", "dropped_rows")
+    visits = _windows_day_by_day(spark, tables_dir, work)
+    per_day = lambda rows, name: rows.groupBy(utc_day("timestamp").alias("day")).agg(F.count("*").alias(name))
+    found = per_day(visits.read(spark), "input_rows").join(
+        per_day(late.late_visits(spark, f"{work}/windows"), "dropped_rows"), "day", "left")
+    return found.select(F.timestamp_seconds(F.col("day").cast("long") * 86_400).alias("arrival_day"), "input_rows",
+                        F.coalesce("dropped_rows", F.lit(0).cast("long")).alias("dropped_rows")).orderBy("arrival_day")
 
 
 def late_visit_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,11 +139,7 @@ def late_visit_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     that changed are returned.
     """
     work = run_dir(spark, "late-recovery")
-    topic = replayed_topic(VISITS_TOPIC, f"{work}/visits")
-    start = lambda: late.start_windows_with_late_visits(
-        spark, topic, f"{work}/windows", f"{work}/checkpoint", trigger=LISTEN)
-    for _ in deliver_by_day(read_table(spark, tables_dir, "visit_messages"), topic, start):
-        pass
+    _windows_day_by_day(spark, tables_dir, work)
     corrected = late.corrected_summaries(late.closed_windows(spark, f"{work}/windows"),
                                          late.late_visits(spark, f"{work}/windows"))
     copy_table(corrected, f"{work}/summaries")

@@ -18,9 +18,9 @@ from sitepulse.sources.files import finished_folders
 from sitepulse.sources.topics import Topic
 from sitepulse.streaming import jobs
 
-# Closed windows have neither partition nor offset; their duration is the window's total.
+# Closed windows have no partition, offset or time of arrival; their duration is the window's total.
 ROWS_DDL = ("window_start timestamp, lastAction string, duration long, closed boolean, "
-            "partition int, offset long")
+            "partition int, offset long, timestamp timestamp")
 
 
 def _closing_time(spark: SparkSession, checkpoint: str, batch: int) -> int | None:
@@ -41,18 +41,19 @@ def start_windows_with_late_visits(spark: SparkSession, source: Topic, path: str
     """Store each event-time window's total once, when it closes, and every visit that came later.
 
     State is bounded by the watermark: a closed window is forgotten.  A late
-    visit is stored as a row with its partition and offset.  Copies of a
+    visit is stored as a row with its partition, offset and time of arrival.  Copies of a
     message have to arrive in one micro-batch, as they do from a dump that is
     replayed in order of arrival.
     """
     raw = source.read_stream(spark)
-    timed = jobs.with_event_axis(raw)
+    timed = jobs.with_event_axis(raw, keep=("partition", "offset", "timestamp"))
     late = windows.assign_window(timed, "event_time", jobs.WINDOW_SIZE).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lastAction",
-        F.col("duration").cast("long"), F.lit(False).alias("closed"), "partition", "offset")
+        F.col("duration").cast("long"), F.lit(False).alias("closed"), "partition", "offset", "timestamp")
     closed = jobs.event_axis_totals(timed, dedup=source.has_copies).select(
         "window_start", "window_end", "lastAction", F.col("total").alias("duration"), F.lit(True).alias("closed"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"))
 
     def store(rows: DataFrame, batch: int) -> None:
         passed = _closing_time(rows.sparkSession, checkpoint, batch)
@@ -75,9 +76,9 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def late_visits(spark: SparkSession, path: str) -> DataFrame:
-    """(partition, offset, window_start, lastAction, duration) of each visit that came too late."""
+    """(partition, offset, timestamp, window_start, lastAction, duration) of each visit that came too late."""
     late = _stored_rows(spark, path).where("NOT closed")
-    return late.select("partition", "offset", "window_start", "lastAction", "duration").distinct()
+    return late.select("partition", "offset", "timestamp", "window_start", "lastAction", "duration").distinct()
 
 
 def closed_windows(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sitepulse.operators import messages as msg_ops
 from sitepulse.plans import restarts
 from sitepulse.schemas import VISIT_STATS_SCHEMA
 from sitepulse.sources.topics import Topic
-from sitepulse.streaming import jobs, replay
+from sitepulse.streaming import jobs, late, replay
 from pyspark.sql import functions as F
 
 
@@ -110,3 +110,10 @@ def test_replayed_window_stats_remember_no_messages(spark, scratch, monkeypatch)
     found = restarts.action_stats_stream_job_batches(spark, scratch).collect()
     assert [(r.id, r.last_action, r.duration) for r in found] == [(8, "FAQ", 3)]
     assert _state_operators(queries) == {"stateStoreSave"}
+
+
+def test_counting_late_visits_remembers_no_messages(spark, scratch, monkeypatch):
+    _two_days_with_copies(spark, scratch)
+    queries = _started_by(monkeypatch, late, "start_windows_with_late_visits")
+    assert [(r.input_rows, r.dropped_rows) for r in restarts.late_visit_drop(spark, scratch).collect()] == [(3, 0), (3, 0)]
+    assert _state_operators(queries) == {"stateStoreSave"}
