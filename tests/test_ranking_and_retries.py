@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from messages import BASE_MS, at
 from sitepulse.operators.ranking import number_rows, top_rows
+from sitepulse.operators.visit_stats import assign_ids, assign_ids_counted
 from sitepulse.plans.stats import append_once
 from sitepulse.plans.stock import upsert_global_stock
 from sitepulse.sources.tables import read_latest, write_version
@@ -46,6 +48,30 @@ def test_top_rows(spark):
     assert top == [tuple(r) for r in full.select("country", "score", "position").collect()]
 
 
+def _jobs_and_result(spark, name, run):
+    """How many jobs a function runs, and what it returns."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        result = run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), result
+
+
+def test_rows_are_counted_only_for_callers_that_ask(spark):
+    # Made-up summaries: null keys, a repeated row.
+    rows = [(None, None, 1), (None, "FAQ", None), (at(BASE_MS), "FAQ", 2), (at(BASE_MS), "FAQ", 2), (at(BASE_MS), None, 3)]
+    table = spark.createDataFrame(rows, "interval_timestamp timestamp, last_action string, duration long")
+    for name, part, ids in (("some", table, [8, 9, 10, 11, 12]), ("none", table.limit(0), [])):
+        jobs, found = _jobs_and_result(spark, f"ids-{name}", lambda: assign_ids(part, 7))
+        more, (same, count) = _jobs_and_result(spark, f"ids-counted-{name}", lambda: assign_ids_counted(part, 7))
+        assert jobs < more and count == len(ids)
+        found = sorted(map(tuple, found.collect()))
+        assert [r[0] for r in found] == ids and found == sorted(map(tuple, same.collect()))
+    assert [r[1:3] for r in sorted(map(tuple, assign_ids(table, 7).collect()))] == [
+        (None, None), (None, "FAQ"), (at(BASE_MS), None), (at(BASE_MS), "FAQ"), (at(BASE_MS), "FAQ")]
+
+
 def test_append_once_is_idempotent(spark, scratch):
     table = f"{scratch}/visit_stats"
     stored = spark.createDataFrame(
